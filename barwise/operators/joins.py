@@ -1,0 +1,25 @@
+"""Join helpers that broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a dimension side that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (reads at most max_rows+1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(big: DataFrame, small: DataFrame, on: Sequence[str] | str,
+                   how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a settings or calendar table: broadcast when its row count is within
+    ``max_rows``, otherwise an ordinary shuffle join."""
+    if is_small(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
