@@ -18,7 +18,6 @@ from barwise.operators.sequence import (HALO, SEG, TOTAL, carry_in, number_rows,
 from barwise.params import IndicatorParams, LayoutParams
 
 SQZ_ON, SQZ_OFF, NO_SQZ = "sqzOn", "sqzOff", "noSqz"
-_DEC = "decimal(20,6)"
 _KEYS = ["symbol"]
 
 
@@ -26,39 +25,68 @@ def _rolling(w: Window, length: int) -> Window:
     return w.rowsBetween(-(length - 1), 0)
 
 
+# Prices enter rolling means as whole micro-units, so that means round exactly.
+_MICRO = 1_000_000
+_MICRO_PER_CENT = 10_000
+
+
+def _micro(c: str) -> Column:
+    return F.round(F.col(c) * F.lit(_MICRO), 0).cast("long")
+
+
+def _cents_half_up(total: Column, count: Column) -> Column:
+    """Mean of ``count`` non-negative micro-unit values in cents, halves up (exact)."""
+    num = total * F.lit(2) + count * F.lit(_MICRO_PER_CENT)
+    den = count * F.lit(2 * _MICRO_PER_CENT)
+    return F.when(count > 0, F.floor(num / den)).cast("long")
+
+
+def _mult_hundredths(mult: float) -> int:
+    return int(round(mult * 100))
+
+
 def rolling_bands(bars: DataFrame, p: IndicatorParams = IndicatorParams(),
                   layout: LayoutParams = LayoutParams()) -> DataFrame:
-    """Per clean bar: ``n``, rounded rolling values, bands, squeeze state before
-    any session override, momentum and the previous bar's raw state.
+    """Per clean bar: ``n``, rolling values rounded to cents, bands, squeeze
+    state before any session override, and momentum.
 
-    Rows keep ``_seg``/``_halo`` so that callers can finish segment work; use
-    :func:`drop_halo` before anything else.
+    Rounded values are whole cents (``*_c`` columns, long) and bands whole
+    ten-thousandths (``*_u``), so that band comparisons are exact. Rows keep
+    ``_seg``/``_halo``; use :func:`drop_halo` before anything else.
     """
     numbered = number_rows(bars.select("symbol", "ts", "open", "high", "low", "close"),
                            _KEYS, "ts", layout.block_seconds)
     seg = segment(numbered, "n", layout.segment_rows, p.halo)
     w = segment_window(_KEYS)
-    close_d, high_d, low_d = (F.col(c).cast(_DEC) for c in ("close", "high", "low"))
-    stats = seg.select(
+    close_m, high_m, low_m = _micro("close"), _micro("high"), _micro("low")
+    bb, kc, mom = (_rolling(w, x) for x in (p.bb_length, p.kc_length, p.momentum_length))
+    sums = seg.select(
         "*",
-        F.round(F.avg(close_d).over(_rolling(w, p.bb_length)), 2).alias("sma"),
-        round_half_away(F.stddev_samp("close").over(_rolling(w, p.bb_length)), 2)
-        .cast("decimal(12,2)").alias("sd"),
-        F.round(F.avg(close_d).over(_rolling(w, p.kc_length)), 2).alias("kc_sma"),
-        F.round(F.avg(high_d - low_d).over(_rolling(w, p.momentum_length)), 2).alias("rng"),
-        F.round(F.max(high_d).over(_rolling(w, p.momentum_length)), 2).alias("hh"),
-        F.round(F.min(low_d).over(_rolling(w, p.momentum_length)), 2).alias("ll"),
+        F.sum(close_m).over(bb).alias("_s_bb"), F.count(close_m).over(bb).alias("_n_bb"),
+        F.sum(close_m).over(kc).alias("_s_kc"), F.count(close_m).over(kc).alias("_n_kc"),
+        F.sum(high_m - low_m).over(mom).alias("_s_rng"), F.count(close_m).over(mom).alias("_n_mom"),
+        F.max(high_m).over(mom).alias("_hh_m"), F.min(low_m).over(mom).alias("_ll_m"),
+        F.stddev_samp("close").over(bb).alias("_sd"),
     )
-    bb_mult = F.lit(p.bb_mult).cast("decimal(6,3)")
-    kc_mult = F.lit(p.kc_mult).cast("decimal(6,3)")
-    banded = stats.select(
+    one = F.lit(1)
+    cents = sums.select(
         "*",
-        (F.col("sma") + bb_mult * F.col("sd")).alias("upper_bb"),
-        (F.col("sma") - bb_mult * F.col("sd")).alias("lower_bb"),
-        (F.col("kc_sma") + kc_mult * F.col("rng")).alias("upper_kc"),
-        (F.col("kc_sma") - kc_mult * F.col("rng")).alias("lower_kc"),
-        (close_d - ((F.col("hh") + F.col("ll")) / F.lit(2) + F.col("sma")) / F.lit(2))
-        .cast("double").alias("mom_x"),
+        _cents_half_up(F.col("_s_bb"), F.col("_n_bb")).alias("sma_c"),
+        F.round(F.col("_sd") * F.lit(100) + F.lit(1e-7), 0).cast("long").alias("sd_c"),
+        _cents_half_up(F.col("_s_kc"), F.col("_n_kc")).alias("kc_sma_c"),
+        _cents_half_up(F.col("_s_rng"), F.col("_n_mom")).alias("rng_c"),
+        _cents_half_up(F.col("_hh_m"), one).alias("hh_c"),
+        _cents_half_up(F.col("_ll_m"), one).alias("ll_c"),
+    )
+    bbm, kcm = F.lit(_mult_hundredths(p.bb_mult)), F.lit(_mult_hundredths(p.kc_mult))
+    banded = cents.select(
+        "*",
+        (F.col("sma_c") * 100 + bbm * F.col("sd_c")).alias("upper_bb_u"),
+        (F.col("sma_c") * 100 - bbm * F.col("sd_c")).alias("lower_bb_u"),
+        (F.col("kc_sma_c") * 100 + kcm * F.col("rng_c")).alias("upper_kc_u"),
+        (F.col("kc_sma_c") * 100 - kcm * F.col("rng_c")).alias("lower_kc_u"),
+        (F.col("close") - ((F.col("hh_c") + F.col("ll_c")) / F.lit(200.0)
+                           + F.col("sma_c") / F.lit(100.0)) / F.lit(2.0)).alias("mom_x"),
         # Position inside the segment: the fitted value does not depend on the
         # origin of the x axis, and a small origin keeps the fit well conditioned.
         (F.col("n") - F.col(SEG) * F.lit(layout.segment_rows)).cast("double").alias("mom_t"),
@@ -66,17 +94,21 @@ def rolling_bands(bars: DataFrame, p: IndicatorParams = IndicatorParams(),
     fit = _rolling(w, p.momentum_length)
     fitted = (F.avg("mom_x").over(fit)
               + F.regr_slope("mom_x", "mom_t").over(fit) * (F.col("mom_t") - F.avg("mom_t").over(fit)))
+    lo_bb, up_bb, lo_kc, up_kc = (F.col(c) for c in ("lower_bb_u", "upper_bb_u", "lower_kc_u", "upper_kc_u"))
     return banded.select(
         "*",
-        F.when((F.col("lower_bb") > F.col("lower_kc")) & (F.col("upper_bb") < F.col("upper_kc")),
-               F.lit(SQZ_ON))
-        .when((F.col("lower_bb") < F.col("lower_kc")) & (F.col("upper_bb") > F.col("upper_kc")),
-              F.lit(SQZ_OFF))
+        F.when((lo_bb > lo_kc) & (up_bb < up_kc), F.lit(SQZ_ON))
+        .when((lo_bb < lo_kc) & (up_bb > up_kc), F.lit(SQZ_OFF))
         .otherwise(F.lit(NO_SQZ)).alias("raw_squeeze"),
         round_half_away(fitted, 2).cast("decimal(10,2)").alias("momentum"),
     )
 
 
+def band_decimal(units: Column) -> Column:
+    """A band in ten-thousandths as decimal(12,2), halves away from zero."""
+    return F.round(units.cast("decimal(18,0)") / F.lit(10_000), 2).cast("decimal(12,2)")
+
+
 def drop_halo(df: DataFrame) -> DataFrame:
     """Remove the borrowed look-back rows and the segment tags."""
     return df.where(~F.col(HALO))
@@ -142,7 +174,7 @@ def bollinger_keltner_bands(clean: DataFrame, p: IndicatorParams = IndicatorPara
                             layout: LayoutParams = LayoutParams()) -> DataFrame:
     """Bollinger and Keltner bands of every clean bar."""
     rolled = drop_halo(rolling_bands(clean, p, layout))
-    return rolled.select("symbol", "ts", *[F.col(c).cast("decimal(12,2)").alias(c)
+    return rolled.select("symbol", "ts", *[band_decimal(F.col(f"{c}_u")).alias(c)
                                            for c in ("upper_bb", "lower_bb", "upper_kc", "lower_kc")])
 
 
@@ -172,3 +204,12 @@ def cumulative_volume_buckets(clean: DataFrame, layout: LayoutParams = LayoutPar
         .alias("dollar_bucket"),
         (F.floor(F.col("cum_base") / F.lit(base_step)) * F.lit(base_step)).cast("double")
         .alias("base_bucket"))
+
+
+def backtest_rows(frame: DataFrame) -> DataFrame:
+    """Indicator table rows with the settings the backtest needs."""
+    kept = frame.where(~drops_last_batch(F.col("asset_class"))
+                       | (F.col("row_index") < F.col("last_row_index")))
+    return kept.select("symbol", "ts", F.col("close").alias("close_price"), "squeeze", "momentum",
+                       "cumulative_sqz_on", "row_index", "n", "batch_size", "asset_class",
+                       "positive_momentum_side", "momentum_grid_step", "prev_squeeze")

@@ -102,3 +102,35 @@ def running_sums(df: DataFrame, keys: Sequence[str], n_col: str, cols: dict[str,
                                 + F.col(f"_local_{name}")).alias(name) for name in cols])
     drop = [SEG, HALO] + [f"{p}{name}" for name in cols for p in ("_local_", "_value_", "carry_")]
     return out.drop(*drop)
+
+
+def neighbour_row(df: DataFrame, keys: Sequence[str], order: str, bucket: Column,
+                  cols: Sequence[str], direction: str = "previous",
+                  prefix: str = "prev_") -> DataFrame:
+    """Attach the previous (or next) row's ``cols`` within ``keys`` in ``order``.
+
+    Work is split by ``bucket`` (a column that never decreases along
+    ``order``): inside a bucket a plain lag/lead, and the first (last) row of a
+    bucket takes the last (first) row of the nearest earlier (later) non-empty
+    bucket from a one-row-per-bucket summary. A key with very many rows thus
+    never lands in a single task.
+    """
+    keys = list(keys)
+    tagged = df.withColumn("_bkt", bucket)
+    w = Window.partitionBy(*keys, "_bkt").orderBy(order)
+    payload = F.struct(*[F.col(c).alias(c) for c in cols])
+    if direction == "previous":
+        edge = F.max_by(payload, F.col(order))
+        shift = F.lag
+    else:
+        edge = F.min_by(payload, F.col(order))
+        shift = F.lead
+    summary = tagged.groupBy(*keys, "_bkt").agg(edge.alias("_edge"))
+    sw = Window.partitionBy(*keys).orderBy("_bkt")
+    carried = summary.select(*keys, "_bkt", shift("_edge").over(sw).alias("_carry"))
+    local = tagged.select("*", *[shift(c).over(w).alias(f"_in_{c}") for c in cols],
+                          shift(F.lit(1)).over(w).alias("_has"))
+    joined = local.join(carried, [*keys, "_bkt"], "left")
+    out = joined.select("*", *[F.when(F.col("_has").isNotNull(), F.col(f"_in_{c}"))
+                               .otherwise(F.col("_carry")[c]).alias(f"{prefix}{c}") for c in cols])
+    return out.drop("_bkt", "_carry", "_has", *[f"_in_{c}" for c in cols])

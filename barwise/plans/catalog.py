@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.operators import cleaning, indicator
-from barwise.session import apply_conf
+from barwise.operators import backtest, cleaning, grid, indicator, reports, thresholds, walkforward
+from barwise.session import apply_conf, materialize
 from barwise.sources import read_table
 
 # Result keys of the queries (unique column sets of their output).
@@ -22,6 +22,30 @@ KEYS: dict[str, list[str]] = {
     "squeeze_indicator_table": ["symbol", "ts"],
     "squeeze_run_length": ["symbol", "ts"],
     "cumulative_volume_buckets": ["symbol", "ts"],
+    "threshold_grid": ["symbol", "squeeze_threshold", "momentum_threshold"],
+    "signal_events": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold", "ts"],
+    "trade_returns": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold", "ts"],
+    "batch_backtest_summary": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold"],
+    "backtest_return_zscore": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold"],
+    "quantile_outcome_labels": ["symbol", "row_index", "quantile", "point_id"],
+    "approx_batch_outcome_labels": ["symbol", "row_index", "quantile", "point_id"],
+    "knn_grid_neighbours": ["symbol", "row_index", "quantile", "knn", "target_id", "neighbour_id"],
+    "outcome_centroids": ["symbol", "row_index", "quantile", "knn", "outcome"],
+    "strategy_centroid_sweep": ["symbol", "row_index", "quantile", "knn", "outcome"],
+    "centroid_walk_forward_selection": ["symbol", "row_index"],
+    "walk_forward_trades": ["symbol", "ts"],
+    "daily_strategy_performance": ["symbol", "day", "start_row"],
+    "short_trade_matrix": ["symbol", "ts"],
+    "best_cell_per_batch": ["symbol", "row_index"],
+    "cell_return_surface": ["symbol", "squeeze_threshold", "momentum_threshold"],
+    "symbol_strategy_leaderboard": ["symbol"],
+    "centroid_stability": ["symbol", "quantile", "knn", "outcome"],
+    "batch_catalog": ["symbol", "row_index"],
+    "batches_touched_by_late_bars": ["symbol", "row_index"],
+    "week_end_key": ["symbol", "ts"],
+    "weekly_squeeze_summary": ["symbol", "week_end"],
+    "squeeze_state_mix": ["symbol", "day", "squeeze"],
+    "squeeze_screen_latest": ["symbol"],
 }
 
 
@@ -76,3 +100,186 @@ def squeeze_run_length(spark: SparkSession, folder: str) -> DataFrame:
 def cumulative_volume_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Running volumes floored to bucket sizes."""
     return indicator.cumulative_volume_buckets(clean_frame(spark, folder))
+
+
+def grid_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return grid.threshold_grid(_read(spark, folder, "instruments"))
+
+
+def backtest_input(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(indicator.backtest_rows(indicator_frame(spark, folder)))
+
+
+def events_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.signal_events(backtest_input(spark, folder), grid_frame(spark, folder))
+
+
+def returns_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.trade_returns(events_frame(spark, folder))
+
+
+def summary_frame(spark: SparkSession, folder: str) -> DataFrame:
+    rows = backtest_input(spark, folder)
+    events = backtest.signal_events(rows, grid_frame(spark, folder))
+    return materialize(backtest.batch_backtest_summary(backtest.trade_returns(events), rows))
+
+
+def threshold_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Squeeze-length x momentum threshold cells of every symbol."""
+    return grid_frame(spark, folder).select("symbol", "squeeze_threshold", "momentum_threshold", "cell_id")
+
+
+def signal_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry and exit events per bar and threshold cell within each batch."""
+    return events_frame(spark, folder)
+
+
+def trade_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with the log return of the trade each exit closes."""
+    return returns_frame(spark, folder)
+
+
+def batch_backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades, winners and summed log return per cell and batch."""
+    return summary_frame(spark, folder)
+
+
+def zscore_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return thresholds.batch_zscore(summary_frame(spark, folder))
+
+
+def labels_frame(spark: SparkSession, folder: str, zscores: DataFrame | None = None) -> DataFrame:
+    zs = zscores if zscores is not None else zscore_frame(spark, folder)
+    return thresholds.quantile_outcome_labels(zs)
+
+
+def neighbours_frame(spark: SparkSession, folder: str, zscores: DataFrame | None = None) -> DataFrame:
+    zs = zscores if zscores is not None else zscore_frame(spark, folder)
+    nearest = thresholds.nearest_cells(zs, grid_frame(spark, folder))
+    return thresholds.knn_grid_neighbours(labels_frame(spark, folder, zs), nearest)
+
+
+def centroids_frame(spark: SparkSession, folder: str) -> DataFrame:
+    zs = materialize(zscore_frame(spark, folder))
+    steps = _read(spark, folder, "instruments").select("symbol", "momentum_grid_step")
+    return thresholds.outcome_centroids(neighbours_frame(spark, folder, zs), zs, steps)
+
+
+def sweep_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(centroids_frame(spark, folder).drop("members"))
+
+
+def backtest_return_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's summed log return standardised within its batch."""
+    return zscore_frame(spark, folder).select("symbol", "row_index", "point_id", "squeeze_threshold",
+                                              "momentum_threshold", "scaled_return")
+
+
+def quantile_outcome_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """+1 / -1 / 0 label of every cell against its batch's percentiles, twenty quantiles."""
+    return labels_frame(spark, folder)
+
+
+def approx_batch_outcome_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantile labels from approximate (sketched) batch percentiles."""
+    labels = thresholds.quantile_outcome_labels(zscore_frame(spark, folder), approx_accuracy=10_000)
+    return labels.select("symbol", "row_index", "quantile", "point_id", "outcome")
+
+
+def knn_grid_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest cells in threshold space with a nonzero label, k in 1..2."""
+    return neighbours_frame(spark, folder)
+
+
+def outcome_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Centroid thresholds per batch, quantile, k and outcome."""
+    return centroids_frame(spark, folder)
+
+
+def strategy_centroid_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole strategy sweep, from raw bars to centroids."""
+    return sweep_frame(spark, folder)
+
+
+def selection_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return walkforward.select_centroids(sweep_frame(spark, folder), _read(spark, folder, "instruments"))
+
+
+def trades_frame(spark: SparkSession, folder: str, selection: DataFrame | None = None) -> DataFrame:
+    sel = selection if selection is not None else selection_frame(spark, folder)
+    return walkforward.walk_forward_trades(backtest_input(spark, folder), sel)
+
+
+def centroid_walk_forward_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The centroid each batch hands to the next one, with its log change."""
+    return selection_frame(spark, folder)
+
+
+def walk_forward_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and trade returns of walk-forward trading."""
+    return trades_frame(spark, folder)
+
+
+def daily_strategy_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily walk-forward performance per symbol."""
+    return walkforward.daily_performance(trades_frame(spark, folder))
+
+
+def short_trade_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar with its walk-forward event, label and P&L."""
+    sel = materialize(selection_frame(spark, folder))
+    return walkforward.trade_matrix(backtest_input(spark, folder), trades_frame(spark, folder, sel), sel)
+
+
+def best_cell_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Best threshold cell of every batch."""
+    return reports.best_cell_per_batch(summary_frame(spark, folder))
+
+
+def cell_return_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean backtest result of every threshold cell over all batches."""
+    return reports.cell_return_surface(summary_frame(spark, folder))
+
+
+def symbol_strategy_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols ranked by the summed return of their best cells."""
+    return reports.symbol_strategy_leaderboard(reports.best_cell_per_batch(summary_frame(spark, folder)))
+
+
+def centroid_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the centroid changes between consecutive batches."""
+    return reports.centroid_stability(sweep_frame(spark, folder))
+
+
+def batches_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.numbered_batches(clean_frame(spark, folder), _read(spark, folder, "instruments"))
+
+
+def batch_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Span and completeness of every fixed-size batch."""
+    return reports.batch_catalog(batches_frame(spark, folder))
+
+
+def batches_touched_by_late_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches that received a bar after they had ended."""
+    return reports.batches_touched_by_late_bars(batches_frame(spark, folder))
+
+
+def week_end_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar with the last bar time of its week."""
+    return reports.week_end_key(clean_frame(spark, folder))
+
+
+def weekly_squeeze_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly squeeze report per symbol."""
+    return reports.weekly_squeeze_summary(indicator_frame(spark, folder))
+
+
+def squeeze_state_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of squeeze states per symbol and day."""
+    return reports.squeeze_state_mix(indicator_frame(spark, folder))
+
+
+def squeeze_screen_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols currently in a long squeeze, ranked by momentum."""
+    return reports.squeeze_screen_latest(indicator_frame(spark, folder), _read(spark, folder, "instruments"))

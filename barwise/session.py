@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC clock so that dates of timestamps are stable,
 # adaptive execution for runtime re-planning of joins and skewed partitions.
@@ -58,3 +58,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint directory for one run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared
+    checkpoint folder, so that later queries reuse it instead of recomputing
+    it (and a lost executor does not send the job back to the raw tables).
+    Without a checkpoint folder on the session the frame stays lazy."""
+    spark = df.sparkSession
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        return df
+    checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
