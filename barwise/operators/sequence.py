@@ -134,3 +134,33 @@ def neighbour_row(df: DataFrame, keys: Sequence[str], order: str, bucket: Column
     out = joined.select("*", *[F.when(F.col("_has").isNotNull(), F.col(f"_in_{c}"))
                                .otherwise(F.col("_carry")[c]).alias(f"{prefix}{c}") for c in cols])
     return out.drop("_bkt", "_carry", "_has", *[f"_in_{c}" for c in cols])
+
+
+def forward_fill(df: DataFrame, keys: Sequence[str], order: str, bucket: Column,
+                 cols: Sequence[str], suffix: str = "") -> DataFrame:
+    """Replace each of ``cols`` by its latest non-null value at or before the
+    row (in ``order`` within ``keys``), null before the first one.
+
+    Split by ``bucket`` (non-decreasing along ``order``): a running last
+    non-null inside the bucket, and the value carried from the nearest earlier
+    bucket that had one, taken from a one-row-per-bucket summary.
+    """
+    keys = list(keys)
+    tagged = df.withColumn("_bkt", bucket)
+    w = (Window.partitionBy(*keys, "_bkt").orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, 0))
+    summary = tagged.groupBy(*keys, "_bkt").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last_{c}")
+          for c in cols])
+    sw = (Window.partitionBy(*keys).orderBy("_bkt")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carried = summary.select(*keys, "_bkt", *[F.last(f"_last_{c}", ignorenulls=True).over(sw)
+                                              .alias(f"_carry_{c}") for c in cols])
+    local = tagged.select(*[F.col(c) for c in tagged.columns if c not in cols], *cols,
+                          *[F.last(c, ignorenulls=True).over(w).alias(f"_run_{c}") for c in cols])
+    joined = local.join(carried, [*keys, "_bkt"], "left")
+    filled = joined.select(
+        *[F.col(c) for c in df.columns if c not in cols],
+        *[F.coalesce(F.col(f"_run_{c}"), F.col(f"_carry_{c}")).alias(f"{c}{suffix}") for c in cols],
+        *([F.col(c) for c in cols] if suffix else []))
+    return filled

@@ -7,8 +7,10 @@ nothing runs until the caller acts on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barwise.operators import backtest, cleaning, grid, indicator, reports, thresholds, walkforward
+from barwise.operators import (backtest, cleaning, features, grid, indicator, reports, series, thresholds,
+                               walkforward)
 from barwise.session import apply_conf, materialize
 from barwise.sources import read_table
 
@@ -46,6 +48,23 @@ KEYS: dict[str, list[str]] = {
     "weekly_squeeze_summary": ["symbol", "week_end"],
     "squeeze_state_mix": ["symbol", "day", "squeeze"],
     "squeeze_screen_latest": ["symbol"],
+    "macro_forward_fill": ["date"],
+    "macro_staleness": ["date", "series"],
+    "garch_next_estimates": ["date_index"],
+    "breadth_align_next": ["indicator", "time"],
+    "breadth_duplicate_report": ["indicator", "time"],
+    "date_spine": ["date"],
+    "breadth_feature_panel": None,
+    "daily_ohlc_rollup": ["symbol", "day"],
+    "daily_liquidity": ["symbol", "day"],
+    "resample_bars_30min": ["symbol", "ts_bucket"],
+    "volume_clock_bars": ["symbol", "bucket"],
+    "dominance_returns_join": ["day"],
+    "macro_panel_on_bars": ["symbol", "day"],
+    "feature_matrix_daily": ["day"],
+    "approx_return_quantiles": ["symbol", "p"],
+    "instrument_config_check": ["symbol", "problem"],
+    "bar_key_uniqueness_check": ["check", "key_text"],
 }
 
 
@@ -283,3 +302,99 @@ def squeeze_state_mix(spark: SparkSession, folder: str) -> DataFrame:
 def squeeze_screen_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols currently in a long squeeze, ranked by momentum."""
     return reports.squeeze_screen_latest(indicator_frame(spark, folder), _read(spark, folder, "instruments"))
+
+
+def macro_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Macro series dated a day later and carried forward."""
+    return series.macro_forward_fill(_read(spark, folder, "macro_daily"))
+
+
+def macro_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since each macro series was last published."""
+    return series.macro_staleness(_read(spark, folder, "macro_daily"))
+
+
+def garch_next_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each volatility fit aligned with the next fit's estimates."""
+    return series.garch_next_estimates(_read(spark, folder, "garch_fits"))
+
+
+def breadth_align_next(spark: SparkSession, folder: str) -> DataFrame:
+    """Breadth prints de-duplicated and aligned with the next print."""
+    return series.breadth_align_next(_read(spark, folder, "breadth_quotes"))
+
+
+def breadth_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Breadth prints sharing a time with another print."""
+    return series.breadth_duplicate_report(_read(spark, folder, "breadth_quotes"))
+
+
+def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day from 2018-01-01 to the last dominance date."""
+    dom = _read(spark, folder, "dominance_daily")
+    return series.date_spine(spark, series.SPINE_START, series.last_date(dom, F.col("date")))
+
+
+def breadth_feature_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily spine with close and open of all seventeen aligned breadth series."""
+    return series.breadth_feature_panel(spark, _read(spark, folder, "breadth_quotes"))
+
+
+def daily_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return features.daily_ohlc_rollup(clean_frame(spark, folder))
+
+
+def daily_ohlc_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """One daily bar per symbol with volume and trade statistics."""
+    return daily_frame(spark, folder)
+
+
+def daily_liquidity(spark: SparkSession, folder: str) -> DataFrame:
+    """Taker-buy ratio and Kyle's lambda per symbol and day."""
+    return features.daily_liquidity(daily_frame(spark, folder))
+
+
+def resample_bars_30min(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean bars resampled to 30-minute buckets."""
+    return features.resample_bars(clean_frame(spark, folder), 30)
+
+
+def volume_clock_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars re-cut on a dollar-volume clock."""
+    return features.volume_clock_bars(clean_frame(spark, folder))
+
+
+def dominance_returns_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot instrument's daily returns with dominance and next-day sigma."""
+    return features.dominance_returns_join(daily_frame(spark, folder), _read(spark, folder, "dominance_daily"),
+                                           _read(spark, folder, "garch_sigma"))
+
+
+def macro_panel_on_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars with the macro state known on their day."""
+    return features.macro_panel_on_bars(daily_frame(spark, folder), macro_forward_fill(spark, folder))
+
+
+def feature_matrix_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily feature matrix of the hot instrument."""
+    daily = materialize(daily_frame(spark, folder))
+    return features.feature_matrix_daily(
+        daily, features.daily_liquidity(daily), garch_next_estimates(spark, folder),
+        _read(spark, folder, "dominance_daily"), macro_forward_fill(spark, folder),
+        daily_strategy_performance(spark, folder), _read(spark, folder, "garch_sigma"))
+
+
+def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched percentiles of one-bar log returns per symbol."""
+    return features.approx_return_quantiles(clean_frame(spark, folder))
+
+
+def instrument_config_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems in the per-symbol settings."""
+    return features.instrument_config_check(_read(spark, folder, "instruments"),
+                                            _read(spark, folder, "price_bars"))
+
+
+def bar_key_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that break bar uniqueness in the raw deliveries."""
+    return features.bar_key_uniqueness_check(_read(spark, folder, "price_bars"))

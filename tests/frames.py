@@ -23,7 +23,7 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, datetime.datetime):
         v = pd.Timestamp(v)
