@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import (backtest, cleaning, features, grid, indicator, reports, series, thresholds,
-                               walkforward)
+from barwise.operators import (backtest, cleaning, features, grid, indicator, options, reports, series,
+                               smoothing, thresholds, walkforward)
 from barwise.session import apply_conf, materialize
 from barwise.sources import read_table
 
@@ -65,6 +65,17 @@ KEYS: dict[str, list[str]] = {
     "approx_return_quantiles": ["symbol", "p"],
     "instrument_config_check": ["symbol", "problem"],
     "bar_key_uniqueness_check": ["check", "key_text"],
+    "iv_clock_repair": ["symbol", "ts"],
+    "vol_bar_coverage": ["symbol", "date"],
+    "time_to_maturity": ["symbol", "ts"],
+    "daily_strike_rate": ["symbol", "date"],
+    "option_prices": ["symbol", "ts"],
+    "option_greeks": ["symbol", "ts"],
+    "pvalue_log_diff": ["date_index"],
+    "kalman_forecast": ["date_index"],
+    "kalman_regime_signal": ["date_index"],
+    "kde_weights": ["symbol", "day"],
+    "kalman_kde_weights": ["date_index"],
 }
 
 
@@ -398,3 +409,82 @@ def instrument_config_check(spark: SparkSession, folder: str) -> DataFrame:
 def bar_key_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that break bar uniqueness in the raw deliveries."""
     return features.bar_key_uniqueness_check(_read(spark, folder, "price_bars"))
+
+
+def repaired_iv(spark: SparkSession, folder: str) -> DataFrame:
+    return options.iv_clock_repair(_read(spark, folder, "vol_bars"))
+
+
+def iv_clock_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Implied-volatility bars with late-stamped days moved back an hour."""
+    return repaired_iv(spark, folder).drop("shifted")
+
+
+def vol_bar_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and day: repaired volatility bars and how many meet a price bar."""
+    return options.vol_bar_coverage(repaired_iv(spark, folder), clean_frame(spark, folder))
+
+
+def time_to_maturity(spark: SparkSession, folder: str) -> DataFrame:
+    """Years from every clean bar to its option expiry."""
+    return options.time_to_maturity(clean_frame(spark, folder))
+
+
+def strikes_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return options.daily_strike_rate(clean_frame(spark, folder), macro_forward_fill(spark, folder))
+
+
+def daily_strike_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily at-the-money strike and risk-free rate per symbol."""
+    return strikes_frame(spark, folder)
+
+
+def option_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Call and put prices of every bar with implied volatility."""
+    return options.option_prices(clean_frame(spark, folder), repaired_iv(spark, folder),
+                                 strikes_frame(spark, folder))
+
+
+def option_greeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Finite-difference greeks of the call along each symbol's priced bars."""
+    return options.option_greeks(option_prices(spark, folder))
+
+
+def pvalue_log_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily change of ln(1 + AR(1) p-value)."""
+    return smoothing.pvalue_log_diff(_read(spark, folder, "garch_fits"))
+
+
+def kalman_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.kalman_forecast(pvalue_log_diff(spark, folder))
+
+
+def kalman_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """One-step Kalman forecasts of the p-value change series."""
+    return kalman_frame(spark, folder).select("date_index", "y", "forecast")
+
+
+def regime_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.kalman_regime_signal(kalman_frame(spark, folder), dominance_returns_join(spark, folder))
+
+
+def kalman_regime_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """Scaled cumulative forecast, regime and signed next-day return."""
+    return regime_frame(spark, folder)
+
+
+def kde_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling density weights of each symbol's daily log returns."""
+    rets = features.daily_returns(daily_frame(spark, folder)).select("symbol", "day", "log_return")
+    return smoothing.rolling_kde_weights(rets, ["symbol"], "day", "log_return")
+
+
+def kalman_kde_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole smoothing job per day: p-value change, regime, signed return and weight."""
+    regime = materialize(regime_frame(spark, folder))
+    joined = (regime.join(pvalue_log_diff(spark, folder).select("date_index", "pvalue_ar1"), "date_index")
+              .join(dominance_returns_join(spark, folder)
+                    .select(F.col("day").alias("date_index"), "log_return", "dominance"), "date_index"))
+    weighed = smoothing.rolling_kde_weights(joined, [], "date_index", "adj_log_return")
+    return weighed.select("date_index", "log_return", "pvalue_ar1", "dominance", "lead_log_return",
+                          F.col("scaled").alias("kalman_filter"), "indicator", "adj_log_return", "weight")
