@@ -76,6 +76,13 @@ KEYS: dict[str, list[str]] = {
     "kalman_regime_signal": ["date_index"],
     "kde_weights": ["symbol", "day"],
     "kalman_kde_weights": ["date_index"],
+    "incremental_backtest_append": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold"],
+    "pending_batches": ["symbol", "row_index"],
+    "bar_restatement_upsert": ["symbol", "ts"],
+    "bars_stream_ingest": ["symbol", "ts"],
+    "streaming_daily_rollup": ["symbol", "day"],
+    "squeeze_fire_alerts_stream": ["symbol", "ts"],
+    "streaming_batch_backtest": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold"],
 }
 
 
