@@ -58,10 +58,14 @@ def garch_next_estimates(fits: DataFrame) -> DataFrame:
 
 
 def breadth_prints(quotes: DataFrame) -> DataFrame:
-    """One print per (indicator, time) with its copy count; of copies, the
-    smallest (open, close) pair supplies the values."""
+    """One print per (indicator, time) with its copy count; of copies, one with
+    a close supplies the values when there is one, then the smallest
+    (open, close) pair. The ordering key holds no nulls, so the choice does not
+    depend on how an engine sorts missing values."""
+    rank = F.struct(F.col("close").isNull().alias("no_close"), F.col("open").alias("o"),
+                    F.coalesce(F.col("close"), F.lit(0.0)).alias("c"))
     return quotes.groupBy("indicator", "time").agg(
-        F.min(F.struct("open", "close")).alias("v"), F.count(F.lit(1)).alias("copies")
+        F.min_by(F.struct("open", "close"), rank).alias("v"), F.count(F.lit(1)).alias("copies")
     ).select("indicator", "time", "v.open", "v.close", "copies")
 
 

@@ -1,5 +1,8 @@
-SELECT indicator, time, min_pair.open AS open, min_pair.close AS close, copies
+SELECT indicator, time, pick.open AS open, pick.close AS close, copies
 FROM (
-    SELECT indicator, time, min({'open': open, 'close': close}) AS min_pair, count(*) AS copies
+    SELECT indicator, time,
+           arg_min({'open': open, 'close': close},
+                   {'no_close': close IS NULL, 'o': open, 'c': coalesce(close, 0.0)}) AS pick,
+           count(*) AS copies
     FROM breadth_quotes GROUP BY indicator, time
 ) AS g
