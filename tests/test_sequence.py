@@ -54,7 +54,7 @@ def test_squeeze_frame_independent_of_layout(spark):
         "positive_momentum_side string, momentum_grid_step double")
     cols = ["symbol", "ts", "squeeze", "prev_squeeze", "cumulative_sqz_on", "run_start", "row_index",
             "last_row_index"]
-    a = indicator.squeeze_frame(bars, inst, layout=LayoutParams(600, 33)).select(*cols)
+    a = indicator.squeeze_frame(bars, inst, layout=LayoutParams(600, 57)).select(*cols)
     b = indicator.squeeze_frame(bars, inst).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
