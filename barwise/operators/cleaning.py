@@ -40,7 +40,11 @@ def repair_trades(trades: Column) -> Column:
 def clean_bars(raw: DataFrame) -> DataFrame:
     """Clean bar table: latest delivery per (symbol, ts), invalid ones removed,
     trades repaired. Unique in (symbol, ts)."""
-    latest = latest_deliveries(raw)
+    return keep_valid(latest_deliveries(raw))
+
+
+def keep_valid(latest: DataFrame) -> DataFrame:
+    """Clean bars from the latest deliveries: invalid ones removed, trades repaired."""
     kept = latest.where(~invalid_price())
     return kept.select(*[repair_trades(F.col("trades")).alias("trades") if c == "trades"
                          else F.col(c) for c in CLEAN_COLUMNS])
@@ -83,6 +87,19 @@ def late_arrivals_by_day(raw: DataFrame, late_after_seconds: int = 600) -> DataF
                  F.floor(F.max(delay) / F.lit(1_000_000)).cast("long").alias("max_delay_seconds")))
 
 
+def run_counts(raw: DataFrame, latest: DataFrame, kept: DataFrame) -> dict[str, int]:
+    """Counts of a cleaning run from its stored tables: rows read, exact
+    repeats, superseded deliveries, quarantined keys and kept bars. One
+    aggregation over the raw table (by bar_id); the rest are counts of stored
+    tables."""
+    per_id = raw.groupBy("bar_id").agg(F.count(F.lit(1)).alias("copies"))
+    totals = per_id.agg(F.sum("copies").alias("read"), F.count(F.lit(1)).alias("ids")).first()
+    read, ids = int(totals["read"] or 0), int(totals["ids"] or 0)
+    keys, kept_rows = latest.count(), kept.count()
+    return {"read": read, "repeated": read - ids, "superseded": ids - keys,
+            "quarantined": keys - kept_rows, "kept": kept_rows}
+
+
 def clean_report(raw: DataFrame) -> dict[str, int]:
     """Counts of a cleaning run: rows read, exact repeats, superseded deliveries,
     quarantined keys and kept bars. Runs two aggregations over the raw table."""

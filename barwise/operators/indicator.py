@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from barwise.functions.numeric import round_half_away
 from barwise.operators.joins import join_dimension
-from barwise.operators.sequence import (HALO, SEG, TOTAL, carry_in, number_rows, running_sums,
-                                        segment, segment_window)
+from barwise.operators.sequence import (HALO, SEG, TOTAL, carry_in, longest_key, number_rows,
+                                        running_sums, segment, segment_window)
 from barwise.params import IndicatorParams, LayoutParams
+from barwise.session import materialize
 
 SQZ_ON, SQZ_OFF, NO_SQZ = "sqzOn", "sqzOff", "noSqz"
 _KEYS = ["symbol"]
@@ -136,12 +137,20 @@ def squeeze_frame(clean: DataFrame, instruments: DataFrame,
     prev = F.lag("squeeze").over(w)
     is_start = (F.col("squeeze") == SQZ_ON) & (prev.isNull() | (prev != SQZ_ON)) & ~F.col(HALO)
     marked = staged.select(
-        "*", prev.alias("prev_squeeze"),
+        "symbol", "ts", "n", TOTAL, SEG, HALO, "close", "squeeze", "momentum",
+        *settings.columns[1:], prev.alias("prev_squeeze"),
         F.when(is_start, F.struct(F.col("n").alias("n"), F.col("ts").alias("ts"))).alias("_start"))
     local = marked.withColumn(
         "_local_start", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    kept = drop_halo(local)
-    carried = carry_in(kept, _KEYS, {"start": "_start"}, "max")
+    if longest_key(clean, _KEYS) > layout.segment_rows:
+        # A key spans several segments: the carry reads these rows twice (rows
+        # and per-segment summary), so store them once instead of repeating
+        # the rolling windows.
+        kept = materialize(drop_halo(local))
+        carried = carry_in(kept, _KEYS, {"start": "_start"}, "max")
+    else:
+        # Every key fits in one segment: nothing is carried in.
+        carried = drop_halo(local).withColumn("carry_start", F.lit(None).cast(local.schema["_start"].dataType))
     last_start = F.greatest(F.col("carry_start"), F.col("_local_start"))
     on = F.col("squeeze") == SQZ_ON
     out = carried.select(

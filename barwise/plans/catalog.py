@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barwise.operators import (backtest, cleaning, features, grid, indicator, options, reports, series,
                                smoothing, thresholds, walkforward)
-from barwise.session import apply_conf, materialize
+from barwise.plans import jobs
+from barwise.session import apply_conf, materialize, new_job_folder
 from barwise.sources import read_table
 
 # Result keys of the queries (unique column sets of their output).
@@ -91,17 +92,33 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _job_folder(spark: SparkSession, name: str) -> str | None:
+    """A fresh output folder below the shared folder the session names in
+    ``spark.checkpoint.dir``, or None when it names none (the query then
+    returns its result without writing tables)."""
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        return None
+    return new_job_folder(spark, name)
+
+
 def clean_frame(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_bars(_read(spark, folder, "price_bars"))
 
 
 def indicator_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return indicator.squeeze_frame(clean_frame(spark, folder), _read(spark, folder, "instruments"))
+    # Row numbering and rolling windows read the clean bars more than once:
+    # store them once rather than repeat the de-duplication of raw deliveries.
+    clean = materialize(clean_frame(spark, folder))
+    return indicator.squeeze_frame(clean, _read(spark, folder, "instruments"))
 
 
 def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest valid delivery of every (symbol, ts)."""
-    return clean_frame(spark, folder)
+    """Latest valid delivery of every (symbol, ts): writes the clean bar table
+    partitioned by symbol and the quarantine, and checks (symbol, ts) unique."""
+    out = _job_folder(spark, "clean_bars")
+    if out is None:
+        return clean_frame(spark, folder)
+    return jobs.clean_bar_job(spark, folder, out).bars
 
 
 def bar_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +142,13 @@ def momentum_oscillator(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def squeeze_indicator_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Indicator table with batch numbers, the base of every backtest."""
-    return indicator.squeeze_indicator_table(indicator_frame(spark, folder))
+    """Indicator table with batch numbers, the base of every backtest: checks
+    the settings, writes the table partitioned by (symbol, row_index) and
+    checks (symbol, ts) unique."""
+    out = _job_folder(spark, "indicator")
+    if out is None:
+        return indicator.squeeze_indicator_table(indicator_frame(spark, folder))
+    return jobs.indicator_job(spark, folder, out, clean=materialize(clean_frame(spark, folder)))
 
 
 def squeeze_run_length(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,8 +203,8 @@ def batch_backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary_frame(spark, folder)
 
 
-def zscore_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return thresholds.batch_zscore(summary_frame(spark, folder))
+def zscore_frame(spark: SparkSession, folder: str, summary: DataFrame | None = None) -> DataFrame:
+    return thresholds.batch_zscore(summary if summary is not None else summary_frame(spark, folder))
 
 
 def labels_frame(spark: SparkSession, folder: str, zscores: DataFrame | None = None) -> DataFrame:
@@ -196,8 +218,8 @@ def neighbours_frame(spark: SparkSession, folder: str, zscores: DataFrame | None
     return thresholds.knn_grid_neighbours(labels_frame(spark, folder, zs), nearest)
 
 
-def centroids_frame(spark: SparkSession, folder: str) -> DataFrame:
-    zs = materialize(zscore_frame(spark, folder))
+def centroids_frame(spark: SparkSession, folder: str, summary: DataFrame | None = None) -> DataFrame:
+    zs = materialize(zscore_frame(spark, folder, summary))
     steps = _read(spark, folder, "instruments").select("symbol", "momentum_grid_step")
     return thresholds.outcome_centroids(neighbours_frame(spark, folder, zs), zs, steps)
 
@@ -234,8 +256,24 @@ def outcome_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strategy_centroid_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole strategy sweep, from raw bars to centroids."""
-    return sweep_frame(spark, folder)
+    """The whole strategy sweep, from raw bars to centroids. Writes the
+    indicator table (by symbol and batch), the backtest table (by symbol and
+    batch) and the centroid table (by symbol), each computed once and read back
+    by the step after it."""
+    out = _job_folder(spark, "strategy")
+    if out is None:
+        return sweep_frame(spark, folder)
+    jobs.require_valid_settings(spark, folder)
+    rows = backtest_input(spark, folder)
+    table = jobs.write_table(rows.select("symbol", "ts", "close_price", "squeeze", "momentum",
+                                         "cumulative_sqz_on", "row_index"),
+                             f"{out}/indicator", ["symbol", "row_index"])
+    jobs.require_unique(table, ["symbol", "ts"], "indicator table")
+    events = backtest.signal_events(rows, grid_frame(spark, folder))
+    summary = jobs.write_table(backtest.batch_backtest_summary(backtest.trade_returns(events), rows),
+                               f"{out}/backtest", ["symbol", "row_index"])
+    return jobs.write_table(centroids_frame(spark, folder, summary).drop("members"),
+                            f"{out}/centroids", ["symbol"])
 
 
 def selection_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,8 +392,12 @@ def date_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def breadth_feature_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily spine with close and open of all seventeen aligned breadth series."""
-    return series.breadth_feature_panel(spark, _read(spark, folder, "breadth_quotes"))
+    """Daily spine with close and open of all seventeen aligned breadth series,
+    written as a table."""
+    out = _job_folder(spark, "breadth_panel")
+    if out is None:
+        return series.breadth_feature_panel(spark, _read(spark, folder, "breadth_quotes"))
+    return jobs.breadth_panel_job(spark, folder, out)
 
 
 def daily_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,8 +495,12 @@ def option_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def option_greeks(spark: SparkSession, folder: str) -> DataFrame:
-    """Finite-difference greeks of the call along each symbol's priced bars."""
-    return options.option_greeks(option_prices(spark, folder))
+    """Finite-difference greeks of the call along each symbol's priced bars,
+    written as the option table (partitioned by symbol)."""
+    out = _job_folder(spark, "options")
+    if out is None:
+        return options.option_greeks(option_prices(spark, folder))
+    return jobs.option_table_job(option_prices(spark, folder), out)
 
 
 def pvalue_log_diff(spark: SparkSession, folder: str) -> DataFrame:

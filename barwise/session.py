@@ -60,13 +60,21 @@ def new_job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared
-    checkpoint folder, so that later queries reuse it instead of recomputing
-    it (and a lost executor does not send the job back to the raw tables).
+def has_shared_folder(spark: SparkSession) -> bool:
+    """True when the session names a shared checkpoint folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as Parquet to a fresh folder below
+    the shared checkpoint folder and reading it back, so that later steps reuse
+    it instead of recomputing it (and a lost executor does not send the job
+    back to the raw tables). Unlike an RDD checkpoint the plan runs once, and
+    the stored copy is columnar, so readers prune columns and push filters.
     Without a checkpoint folder on the session the frame stays lazy."""
     spark = df.sparkSession
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+    if not has_shared_folder(spark):
         return df
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    path = new_job_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
