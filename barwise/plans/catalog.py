@@ -267,13 +267,13 @@ def strategy_centroid_sweep(spark: SparkSession, folder: str) -> DataFrame:
     rows = backtest_input(spark, folder)
     table = jobs.write_table(rows.select("symbol", "ts", "close_price", "squeeze", "momentum",
                                          "cumulative_sqz_on", "row_index"),
-                             f"{out}/indicator", ["symbol", "row_index"])
+                             f"{out}/indicator", ["symbol", "row_index"], ["ts"])
     jobs.require_unique(table, ["symbol", "ts"], "indicator table")
     events = backtest.signal_events(rows, grid_frame(spark, folder))
     summary = jobs.write_table(backtest.batch_backtest_summary(backtest.trade_returns(events), rows),
-                               f"{out}/backtest", ["symbol", "row_index"])
+                               f"{out}/backtest", ["symbol", "row_index"], ["squeeze_threshold"])
     return jobs.write_table(centroids_frame(spark, folder, summary).drop("members"),
-                            f"{out}/centroids", ["symbol"])
+                            f"{out}/centroids", ["symbol"], ["row_index"])
 
 
 def selection_frame(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,9 +25,19 @@ class DataCheckError(RuntimeError):
     """A check that must pass before a table is published failed."""
 
 
-def write_table(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, partitions: Sequence[str] = (),
+                order: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet (partitioned by ``partitions``) and
-    return the stored table with the same columns, order and types."""
+    return the stored table with the same columns, order and types.
+
+    With ``order``, rows are first range-partitioned by partition columns then
+    ``order``: every task then holds a contiguous stretch of few partition
+    values, so the table gets about one file per task instead of one per task
+    and value, and a hot value (one symbol with a third of the rows) is split
+    by ``order`` over many tasks instead of landing in one.
+    """
+    if partitions and order:
+        df = df.repartitionByRange(*partitions, *order)
     writer = df.write.mode("overwrite")
     if partitions:
         writer = writer.partitionBy(*partitions)
@@ -67,7 +77,7 @@ def clean_bar_job(spark: SparkSession, folder: str, out: str) -> CleanRun:
     apply_conf(spark)
     raw = read_table(spark, folder, "price_bars")
     latest = write_table(cleaning.latest_deliveries(raw), f"{out}/latest")
-    bars = write_table(cleaning.keep_valid(latest), f"{out}/bars", ["symbol"])
+    bars = write_table(cleaning.keep_valid(latest), f"{out}/bars", ["symbol"], ["ts"])
     quarantine = write_table(cleaning.bar_quarantine(raw), f"{out}/quarantine")
     require_unique(bars, ["symbol", "ts"], "clean bar table")
     return CleanRun(bars, quarantine, cleaning.run_counts(raw, latest, bars))
@@ -90,7 +100,7 @@ def indicator_job(spark: SparkSession, folder: str, out: str, clean: DataFrame |
         clean = clean_bar_job(spark, folder, f"{out}/clean").bars
     frame = indicator.squeeze_frame(clean, read_table(spark, folder, "instruments"))
     table = write_table(indicator.squeeze_indicator_table(frame), f"{out}/indicator",
-                        ["symbol", "row_index"])
+                        ["symbol", "row_index"], ["ts"])
     require_unique(table, ["symbol", "ts"], "indicator table")
     return table
 
@@ -104,4 +114,4 @@ def breadth_panel_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 def option_table_job(priced: DataFrame, out: str) -> DataFrame:
     """Write the option table (prices and finite-difference greeks) partitioned by symbol."""
-    return write_table(options.option_greeks(priced), f"{out}/options", ["symbol"])
+    return write_table(options.option_greeks(priced), f"{out}/options", ["symbol"], ["ts"])
