@@ -79,3 +79,18 @@ def test_approx_labels_only_differ_between_bounds(spark, data_dir):
     assert joined.count() == exact.count()
     # A differing label is rare and only at the edge of a bound.
     assert joined.where(F.col("outcome") != F.col("approx")).count() <= 0.01 * joined.count()
+
+
+def test_feature_matrix_one_row_per_day(spark, data_dir):
+    matrix = catalog.feature_matrix_daily(spark, f"{data_dir}/sf0.01")
+    assert matrix.count() > 0
+    assert matrix.groupBy("day").count().where("count > 1").count() == 0
+    assert matrix.where(F.col("trades") < 0).count() == 0
+
+
+def test_density_weights_lie_in_unit_interval(spark, data_dir):
+    weights = catalog.kde_weights(spark, f"{data_dir}/sf0.01")
+    assert weights.groupBy("symbol", "day").count().where("count > 1").count() == 0
+    bad = weights.where(F.col("weight").isNotNull() & ((F.col("weight") < 0) | (F.col("weight") > 1 + 1e-12)))
+    assert bad.count() == 0
+    assert weights.where(F.col("weight").isNotNull()).count() > 0
