@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,10 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Folders this process made: its own checkpoint folder, and stored copies.
+_own_folder: list[str] = []
+_copies: list[str] = []
+
 
 def build_session(master: str | None = None, app_name: str = "barwise",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -42,17 +48,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory); a job that needs it fails when neither is set.
+    checkpoint directory). A session in one local process may leave it unset and
+    gets a temporary folder of its own; on a cluster it must be set.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if found:
+        return found
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return found
+    if not _own_folder:
+        _own_folder.append(tempfile.mkdtemp(prefix="barwise-"))
+    return _own_folder[0]
 
 
 def new_job_folder(spark: SparkSession, name: str) -> str:
@@ -60,21 +66,26 @@ def new_job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def has_shared_folder(spark: SparkSession) -> bool:
-    """True when the session names a shared checkpoint folder."""
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut the lineage of ``df`` by writing it as Parquet to a fresh folder below
     the shared checkpoint folder and reading it back, so that later steps reuse
     it instead of recomputing it (and a lost executor does not send the job
     back to the raw tables). Unlike an RDD checkpoint the plan runs once, and
     the stored copy is columnar, so readers prune columns and push filters.
-    Without a checkpoint folder on the session the frame stays lazy."""
+    ``release_copies`` removes the copies once their readers are done."""
     spark = df.sparkSession
-    if not has_shared_folder(spark):
-        return df
     path = new_job_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
+    _copies.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release_copies(spark: SparkSession) -> int:
+    """Remove every copy ``materialize`` made in this process and return their
+    number. Frames that still read them fail afterwards, so call it when the
+    results are written."""
+    removed = 0
+    while _copies:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_copies.pop())
+        removed += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
