@@ -4,13 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.llm import jaccard_join
+from barwise.llm import jaccard_join, mixing, quality_rules
+from barwise.llm.text import count_words
+from barwise.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_rules.judge(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "n_lines", "n_stop_words")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all documents takes from each, by source weights."""
+    sized = materialize(_table(spark, folder, "documents").select(
+        "doc_id", "source", count_words("text").alias("size")), "sizes")
+    return mixing.mix(sized).select("doc_id", "size", "source_size", "target", "taken")
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets overlap by 90 % or more."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents"), words=3, percent=90)
