@@ -38,13 +38,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Fingerprint of each stretch of ``width`` bytes, by its start."""
-    count = len(data) - width + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``stretch_hashes`` takes the fingerprint of any stretch."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def stretch_hashes(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Fingerprint of each stretch of bytes from a start up to its stop."""
+    return mix((sums[stops] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+
+
+def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """Fingerprint of each stretch of ``width`` bytes, by its start."""
+    count = max(0, len(sums) - width)
     return mix((sums[width:] - sums[:count]) * powers(_INVERSE, count))
 
 
