@@ -34,7 +34,6 @@ from barwise.session import materialize
 
 BLOCK = 1024
 _COLUMNS = 4096
-_SKETCH = "doc_id long, n_shingles long, node long, signatures array<long>"
 
 
 class Scheme(NamedTuple):
@@ -129,26 +128,38 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     to nothing. A row without doc_id gets its group's component_id, or null if no
     row of the group has a doc_id. Repeated rows stay, an empty table stays empty.
     """
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, texts in _portions(batch):
-                rows = []
-                for doc_id, text in zip(ids, texts, strict=True):
+                sets = [shingle_set(text, words) for text in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())],
+                    names=["doc_id", "n_shingles", "node"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, texts in _portions(batch):
+                nodes, found = [], []
+                for text in texts:
                     shingles = shingle_set(text, words)
                     node = set_key(shingles) if len(shingles) else None
-                    new = node is not None and node not in seen
-                    seen.add(node)
-                    rows.append((doc_id, len(shingles), node, signatures(shingles, percent) if new else None))
-                yield _sketches(rows)
+                    if node is not None and node not in seen:
+                        seen.add(node)
+                        found.append(signatures(shingles, percent))
+                        nodes.append(np.full(len(found[-1]), node))
+                if nodes:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(nodes)), pa.array(np.concatenate(found))], names=["node", "signature"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialize(
-        texts.select("doc_id", F.col("text").cast("binary")).mapInArrow(sketch, _SKETCH), "sketches")
-    members = sketches.select("doc_id", "n_shingles", "node")
+    content = texts.select("doc_id", F.col("text").cast("binary"))
+    members = materialize(content.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "members")
 
     # Every node that shares a signature hangs below the signature's smallest node.
-    signed = sketches.select("node", F.explode("signatures").alias("signature"))
+    # Both sides of the join read one shuffle.
+    signed = content.mapInArrow(sign, "node long, signature long").repartition("signature")
     least = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = least.where("low < high").select("signature", "low")
     candidates = signed.join(shared, "signature").where("node > low").select(
@@ -243,11 +254,3 @@ def _portions(batch: pa.RecordBatch, rows: int = 256) -> Iterator[tuple[list, li
     for start in range(0, batch.num_rows, rows):
         part = batch.slice(start, rows)
         yield part.column(0).to_pylist(), part.column(1).to_pylist()
-
-
-def _sketches(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-    names = ["doc_id", "n_shingles", "node", "signatures"]
-    columns = zip(*rows, strict=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)], names=names)
