@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +28,11 @@ SMOOTHING = 20.0
 LEAST_PROBABILITY = 0.5
 
 
-def letter_counts(text: str | None) -> np.ndarray:
-    """How often each group of three neighbouring bytes occurs, by a small hash."""
+def letter_groups(text: str | None) -> np.ndarray:
+    """Small hash of each group of three neighbouring bytes."""
     data = np.frombuffer((text or "").lower().encode(), np.uint8).astype(np.uint32)
-    if len(data) < 3:
-        return np.zeros(FEATURES, np.int64)
     groups = data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA77) + data[2:] * np.uint32(0xC2B2AE3D)
-    return np.bincount(groups >> np.uint32(32 - 14), minlength=FEATURES)
+    return groups >> np.uint32(32 - 14)
 
 
 def declared_language(tag: str | Column) -> Column:
@@ -61,8 +58,9 @@ def fit_letters(docs: DataFrame, key: str = "doc_id", fit_documents: int = FIT_D
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for part in parts:
-            for language, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                totals[language] = totals.get(language, 0) + letter_counts(text)
+            for language, text in zip(part.column(0), part.column(1), strict=True):
+                counts = np.bincount(letter_groups(text.as_py()), minlength=FEATURES)
+                totals[language.as_py()] = totals.get(language.as_py(), 0) + counts
         for language, counts in totals.items():
             feature = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
@@ -93,14 +91,18 @@ def identify(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     if not languages:
         return docs.withColumns({"language": F.lit(None).cast("string"), "probability": F.lit(0.0), "accepted": F.lit(False)})
 
-    @F.pandas_udf("array<double>")
-    def text_scores(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def text_scores(texts: pa.Array) -> pa.Array:
         """Log likelihood in each language, then that of random letters."""
         out = []
         for text in texts:
-            counts = letter_counts(text)
-            out.append([*(counts @ letters).tolist(), float(counts.sum() * -np.log(FEATURES))])
-        return pd.Series(out, dtype=object)
+            groups = letter_groups(text.as_py())
+            if len(groups) < FEATURES:
+                fit = letters[groups].sum(axis=0, dtype=np.float64)
+            else:
+                fit = np.bincount(groups, minlength=FEATURES) @ letters
+            out.append([*fit.tolist(), len(groups) * -float(np.log(FEATURES))])
+        return pa.array(out, pa.list_(pa.float64()))
 
     places = range(len(languages))
     declared = [F.when(F.col("declared").isin(languages), F.when(F.col("declared") == own, float(np.log(DECLARED_RIGHT)))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from barwise.llm import tokens
 
 SEQUENCE_TOKENS = 2048
-GROUP_DOCUMENTS = 8192
+GROUP_DOCUMENTS = 4096
 PATIENCE = 32
 
 
@@ -38,9 +38,9 @@ def document_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOK
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokens.encoding(vocabulary)
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
+            for first in range(0, batch.num_rows, 64):
                 rows = []
-                part = batch.slice(first, 256)
+                part = batch.slice(first, 64)
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
                     stop = len(ids) % length or length

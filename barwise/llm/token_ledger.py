@@ -26,8 +26,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, version: str) -> DataFrame:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokens.encoding(vocabulary)
         for part in parts:
-            counts = [len(encoding.encode_to_numpy(text, allowed_special="all")) if text else 0
-                      for text in part.column(3).to_pylist()]
+            counts = [len(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")) for text in part.column(3)]
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:3], pa.array([version] * part.num_rows, pa.string()), pa.array(counts, pa.int64())],
                 names=["doc_id", "source", "lang", "tokenizer", "tokens"])
