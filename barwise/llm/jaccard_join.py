@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from barwise.llm.components import connected_components
 from barwise.llm.fingerprints import mix, shingle_set
+from barwise.llm.text import short_batches
 from barwise.session import materialize
 
-BLOCK = 1024
+BLOCK = 512
 _COLUMNS = 4096
 
 
@@ -155,7 +156,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     content = texts.select("doc_id", F.col("text").cast("binary"))
-    members = materialize(content.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "members")
+    with short_batches(docs.sparkSession):
+        members = materialize(content.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "members")
 
     # Every node that shares a signature hangs below the signature's smallest node.
     # Both sides of the join read one shuffle.
@@ -164,7 +166,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shared = least.where("low < high").select("signature", "low")
     candidates = signed.join(shared, "signature").where("node > low").select(
         F.col("node").alias("a"), F.col("low").alias("b"))
-    families = materialize(connected_components(candidates), "families")
+    with short_batches(docs.sparkSession):
+        families = materialize(connected_components(candidates), "families")
     links = linked_in_families(texts, members, families, words, percent)
     groups = connected_components(links).withColumnRenamed("component", "top")
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.fingerprints import running_sums, stretch_hashes, window_hashes
-from barwise.llm.text import let
+from barwise.llm.text import let, short_batches
 from barwise.session import materialize
 
 LENGTH = 400
@@ -102,8 +102,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, batches: int = BATCHE
                     columns[4] = columns[4].astype(np.int32)
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
-    suffixes = materialize(texts.select("ref", "content").mapInArrow(find, _SUFFIX).withColumn(
-        "batch", F.pmod("ref", F.lit(batches)).cast("int")), "suffixes")
+    with short_batches(texts.sparkSession):
+        suffixes = materialize(texts.select("ref", "content").mapInArrow(find, _SUFFIX).withColumn(
+            "batch", F.pmod("ref", F.lit(batches)).cast("int")), "suffixes")
     suspects = materialize(suffixes.join(suffix_index(suffixes, batches), "anchor", "left_semi"), "suspects")
     kinds = materialize(suspects.groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("ref", "start", "strings", "periodic")).alias("one")), "kinds")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than ASCII white space.
@@ -21,3 +22,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, with the value computed once per row even where the
     body names it inside functions over array elements."""
     return F.transform(F.array(value), body)[0]
+
+
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand texts to Python so many rows at a time in jobs that run inside, and leave
+    the session as it was: whole texts make the usual batches large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
