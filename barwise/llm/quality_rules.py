@@ -59,23 +59,39 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def repeated_words(words: Column) -> Column:
-    """Number of words inside three-word windows found at least twice."""
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda k: F.struct(F.xxhash64(words[k], words[k + 1], words[k + 2]).alias("window"), k.alias("start")))
+    """Number of words inside three-word windows found at least twice.
 
-    def starts(found: Column) -> Column:
+    Sorted fingerprints tell which windows repeat. Most texts have none or a few, whose
+    places a search in the short list finds; for more, windows are sorted with their
+    places.
+    """
+    last = F.size(words) - 3
+
+    def fingerprint(k: Column) -> Column:
+        return F.xxhash64(words[k], words[k + 1], words[k + 2])
+
+    def covered(starts: Column) -> Column:
+        return F.aggregate(
+            starts, F.struct(F.lit(0).alias("stop"), F.lit(0).alias("total")),
+            lambda seen, start: F.struct((start + 3).alias("stop"), (
+                seen["total"] + F.least(F.lit(3), start + 3 - seen["stop"])).alias("total")),
+            lambda seen: seen["total"])
+
+    def sorted_starts(found: Column) -> Column:
         return F.filter(F.transform(found, lambda w, k: F.when(
             (F.get(found, k - 1)["window"] == w["window"]) | (F.get(found, k + 1)["window"] == w["window"]),
             w["start"])), lambda start: start.isNotNull())
 
-    covered = F.aggregate(
-        F.sort_array(let(F.sort_array(windows), starts)),
-        F.struct(F.lit(0).alias("stop"), F.lit(0).alias("total")),
-        lambda seen, start: F.struct(
-            (start + 3).alias("stop"), (seen["total"] + F.least(F.lit(3), start + 3 - seen["stop"])).alias("total")),
-        lambda seen: seen["total"])
-    return F.when(F.size(words) < 3, 0).otherwise(covered)
+    def count(windows: Column) -> Column:
+        places = F.sequence(F.lit(0), last)
+        often = let(F.sort_array(windows), lambda held: F.array_distinct(
+            F.filter(held, lambda w, k: w == F.get(held, k - 1))))
+        paired = F.transform(windows, lambda w, k: F.struct(w.alias("window"), k.alias("start")))
+        return let(often, lambda few: F.when(F.size(few) == 0, 0).when(
+            F.size(few) <= 64, covered(F.filter(places, lambda k: F.array_contains(few, windows[k])))).otherwise(
+            covered(F.sort_array(let(F.sort_array(paired), sorted_starts)))))
+
+    return F.when(last < 0, 0).otherwise(let(F.transform(F.sequence(F.lit(0), last), fingerprint), count))
 
 
 def judge(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> DataFrame:

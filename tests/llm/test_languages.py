@@ -33,7 +33,7 @@ def test_undeclared_documents_are_recognised(spark, rows):
 
 def test_evidence_beyond_the_text(spark, rows):
     odd = [(2000, "12 34", "de", None, None), (2001, "12 34", None, "www.fr2.org", "org"), (2002, None, "en", "x", None),
-           (2003, "", None, None, None), (2004, "\x01\x02\x03\x04\x05\x06" * 40, "en", None, None), (2000, "12 34", "de", None, None)]
+           (2003, "", None, None, None), (2004, "\x01\x02\x03\x04\x05\x06" * 40, None, None, None), (2000, "12 34", "de", None, None)]
     docs = spark.createDataFrame([(*r, None) for r in rows + odd], SCHEMA)
     out = {r.doc_id: r for r in languages.identify(docs).collect()}
     assert len(out) == len(rows) + 5
