@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.operators.indicator import NO_SQZ, SQZ_OFF, SQZ_ON
-from barwise.operators.joins import join_dimension
 from barwise.params import SQUEEZE_THRESHOLDS
 
 CELL = ["symbol", "row_index", "squeeze_threshold", "momentum_threshold"]
@@ -65,7 +64,7 @@ def signal_events(indicator_rows: DataFrame, grid: DataFrame) -> DataFrame:
            | (kind == "release")
            | ((kind == "run") & (F.col("squeeze_threshold") == F.col("cumulative_sqz_on"))))
     status = F.when(kind == "entry", _entry_label(mom, F.col("short_side"))).otherwise(F.lit(EXIT))
-    events = (join_dimension(cands, cells, "symbol").where(hit)
+    events = (cands.join(cells, "symbol").where(hit)
               .select(*CELL, "ts", status.alias("status_point"), "close_price"))
     w = Window.partitionBy(*CELL).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     entries_so_far = F.count(F.when(F.col("status_point") != EXIT, 1)).over(w)

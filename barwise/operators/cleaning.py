@@ -25,11 +25,13 @@ def invalid_price() -> Column:
 
 def latest_deliveries(raw: DataFrame) -> DataFrame:
     """One row per (symbol, ts): the delivery with the latest received_at, ties
-    to the larger bar_id. Exact repeats collapse on the way (map-side)."""
-    payload = [c for c in raw.columns if c not in ("symbol", "ts")]
-    picked = raw.groupBy("symbol", "ts").agg(
-        F.max_by(F.struct(*payload), F.struct("received_at", "bar_id")).alias("d"))
-    return picked.select("symbol", "ts", *[F.col(f"d.{c}").alias(c) for c in payload])
+    to the larger bar_id. Exact repeats collapse on the way (map-side). Each column
+    is picked by itself, so that readers of a few columns scan and shuffle only
+    those; one number that orders deliveries keeps the aggregation free of sorts."""
+    arrival = F.unix_micros(F.col("received_at").cast("timestamp")).cast("decimal(18,0)")
+    order = (arrival * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("bar_id")).cast("decimal(38,0)")
+    return raw.withColumn("_order", order).groupBy("symbol", "ts").agg(
+        *[F.max_by(c, "_order").alias(c) for c in raw.columns if c not in ("symbol", "ts")])
 
 
 def repair_trades(trades: Column) -> Column:
@@ -98,22 +100,3 @@ def run_counts(raw: DataFrame, latest: DataFrame, kept: DataFrame) -> dict[str,
     keys, kept_rows = latest.count(), kept.count()
     return {"read": read, "repeated": read - ids, "superseded": ids - keys,
             "quarantined": keys - kept_rows, "kept": kept_rows}
-
-
-def clean_report(raw: DataFrame) -> dict[str, int]:
-    """Counts of a cleaning run: rows read, exact repeats, superseded deliveries,
-    quarantined keys and kept bars. Runs two aggregations over the raw table."""
-    per_id = raw.groupBy("bar_id").agg(F.count(F.lit(1)).alias("copies"))
-    read_and_ids = per_id.agg(F.sum("copies").alias("read"), F.count(F.lit(1)).alias("ids")).first()
-    latest = latest_deliveries(raw)
-    keys = latest.agg(F.count(F.lit(1)).alias("keys"),
-                      F.count(F.when(invalid_price(), 1)).alias("bad")).first()
-    read = int(read_and_ids["read"] or 0)
-    ids = int(read_and_ids["ids"] or 0)
-    return {
-        "read": read,
-        "repeated": read - ids,
-        "superseded": ids - int(keys["keys"]),
-        "quarantined": int(keys["bad"]),
-        "kept": int(keys["keys"]) - int(keys["bad"]),
-    }

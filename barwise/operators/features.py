@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from barwise.functions.numeric import safe_div
 from barwise.functions.timefn import day_of_week_sun0
-from barwise.operators.joins import join_dimension
 from barwise.operators.sequence import epoch_micros, forward_fill, neighbour_row, number_rows, running_sums
 from barwise.operators.series import date_spine, last_date
 from barwise.params import LayoutParams
@@ -116,7 +115,7 @@ def macro_panel_on_bars(daily: DataFrame, macro_ff: DataFrame) -> DataFrame:
     """Daily bars with the policy rate and inflation known on that day."""
     end = last_date(daily, F.col("day"))
     state = as_of_daily(macro_ff, "date", ["fed_funds_rate", "cpi_yoy"], end)
-    joined = join_dimension(daily.select("symbol", "day", "close"), state, "day", "left")
+    joined = daily.select("symbol", "day", "close").join(state, "day", "left")
     cpi = F.col("cpi_yoy")
     return joined.select("symbol", "day", "close", "fed_funds_rate", "cpi_yoy",
                          F.when(cpi >= 2, 1).when(cpi < 2, -1).cast("int").alias("inflation_rate_factor"))

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.numeric import round_half_away
-from barwise.operators.joins import join_dimension
-from barwise.operators.sequence import (HALO, SEG, TOTAL, carry_in, longest_key, number_rows,
+from barwise.operators.sequence import (HALO, SEG, TOTAL, carry_in, number_rows,
                                         running_sums, segment, segment_window)
 from barwise.params import IndicatorParams, LayoutParams
 from barwise.session import materialize
@@ -129,7 +128,7 @@ def squeeze_frame(clean: DataFrame, instruments: DataFrame,
     settings = instruments.select("symbol", "asset_class", "batch_size", "session_close_override",
                                   "positive_momentum_side", "momentum_grid_step")
     rolled = rolling_bands(clean, p, layout)
-    with_settings = join_dimension(rolled, settings, "symbol")
+    with_settings = rolled.join(settings, "symbol")
     squeeze = (F.when(F.col("session_close_override") & in_session_edges(F.col("ts")), F.lit(SQZ_OFF))
                .otherwise(F.col("raw_squeeze")))
     w = segment_window(_KEYS)
@@ -142,15 +141,9 @@ def squeeze_frame(clean: DataFrame, instruments: DataFrame,
         F.when(is_start, F.struct(F.col("n").alias("n"), F.col("ts").alias("ts"))).alias("_start"))
     local = marked.withColumn(
         "_local_start", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    if longest_key(clean, _KEYS) > layout.segment_rows:
-        # A key spans several segments: the carry reads these rows twice (rows
-        # and per-segment summary), so store them once instead of repeating
-        # the rolling windows.
-        kept = materialize(drop_halo(local))
-        carried = carry_in(kept, _KEYS, {"start": "_start"}, "max")
-    else:
-        # Every key fits in one segment: nothing is carried in.
-        carried = drop_halo(local).withColumn("carry_start", F.lit(None).cast(local.schema["_start"].dataType))
+    # The carry reads these rows twice (rows and per-segment summary), so store
+    # them once instead of repeating the rolling windows.
+    carried = carry_in(materialize(drop_halo(local)), _KEYS, {"start": "_start"}, "max")
     last_start = F.greatest(F.col("carry_start"), F.col("_local_start"))
     on = F.col("squeeze") == SQZ_ON
     out = carried.select(

@@ -54,15 +54,6 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: str = "ts",
             .drop("_blk", "_off"))
 
 
-def longest_key(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest key of ``df`` (one small aggregation, combined
-    map-side; 0 when empty). Lets a job skip cross-segment carries when every
-    key fits in one segment."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    found = counts.agg(F.max("_rows").alias("m")).first()["m"]
-    return int(found or 0)
-
-
 def segment(df: DataFrame, n_col: str, segment_rows: int, halo: int = 0) -> DataFrame:
     """Tag rows with ``_seg`` = floor((n-1)/segment_rows); copy the last ``halo``
     rows of each segment into the next one with ``_halo`` = true."""

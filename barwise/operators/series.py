@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators.joins import is_small
 from barwise.operators.sequence import forward_fill, neighbour_row
 from barwise.session import materialize
 from barwise.sources.tables import GARCH_PARAMS, MACRO_SERIES
@@ -109,9 +108,8 @@ def breadth_feature_panel(spark: SparkSession, quotes: DataFrame, start: dt.date
     aligned = materialize(breadth_align_next(quotes).withColumn("date", F.to_date("time")))
     end = last_date(quotes, F.to_date("time"))
     panel = date_spine(spark, start, end)
-    small = is_small(aligned)
     for name in indicators:
         side = aligned.where(F.col("indicator") == name).select(
             "date", F.col("close").alias(f"{name}_close"), F.col("open").alias(f"{name}_open"))
-        panel = panel.join(F.broadcast(side) if small else side, "date", "left")
+        panel = panel.join(side, "date", "left")
     return panel.orderBy(F.col("date").desc())

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.operators.joins import join_dimension
 from barwise.params import SQUEEZE_THRESHOLDS, SWEEP_K, SWEEP_QUANTILES
 
 BATCH = ["symbol", "row_index"]
@@ -125,7 +124,7 @@ def _offsets(lattice: DataFrame) -> DataFrame:
 def _candidates(targets: DataFrame, lattice: DataFrame, offsets: DataFrame) -> DataFrame:
     """Cells of the same batch lying at the given offsets from each target."""
     shape = ["mom_levels", "momentum_grid_step"]
-    moved = join_dimension(targets, offsets, shape).select(
+    moved = targets.join(offsets, shape).select(
         *BATCH, "target_id", "_sq", "_mom_d",
         (F.col("_sq") + F.col("di")).alias("squeeze_threshold"),
         (F.col("_j") + F.col("dj")).alias("mom_index"))

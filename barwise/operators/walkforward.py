@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from barwise.operators.backtest import EXIT, LONG_ENTRY, SHORT_ENTRY, _entry_label
 from barwise.operators.indicator import NO_SQZ, SQZ_OFF, SQZ_ON
-from barwise.operators.joins import join_dimension
 from barwise.operators.sequence import neighbour_row
 from barwise.params import WalkForwardPick
 
@@ -31,7 +30,7 @@ def select_centroids(sweep: DataFrame, instruments: DataFrame,
     """One centroid per (symbol, batch) for the batch after it, with the log
     change of each threshold against the symbol's previous pick."""
     settings = instruments.select("symbol", "batch_size", "positive_momentum_side")
-    chosen = join_dimension(sweep, settings, "symbol").where(
+    chosen = sweep.join(settings, "symbol").where(
         (F.col("knn") == pick.knn) & (F.abs(F.col("quantile") - F.lit(pick.quantile)) < 1e-9)
         & (F.col("outcome") == F.when(F.col("positive_momentum_side") == "short",
                                       F.lit(pick.outcome_when_short))

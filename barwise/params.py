@@ -46,15 +46,6 @@ class LayoutParams:
     segment_rows: int = 200_000
 
 
-@dataclass(frozen=True)
-class SweepParams:
-    """Quantiles and neighbour counts of the centroid sweep."""
-
-    quantiles: tuple[float, ...] = SWEEP_QUANTILES
-    ks: tuple[int, ...] = SWEEP_K
-    squeeze_limit: int = 17
-
-
 @dataclass(frozen=True)
 class WalkForwardPick:
     """Which sweep row is traded walk-forward: k, quantile, outcome by side."""
@@ -74,19 +65,8 @@ class KalmanParams:
 
 
 @dataclass(frozen=True)
-class KdeParams:
-    """Window, power-transform exponent and mode shift of the density weights."""
+class DensityParams:
+    """Window and power-transform exponent of the density weights."""
 
     window: int = 30
-    lam: float = 0.5
-    shift: float = 1.0
-    grid_points: int = 512
-
-
-@dataclass(frozen=True)
-class JobParams:
-    """Everything a whole strategy run needs."""
-
-    indicator: IndicatorParams = field(default_factory=IndicatorParams)
-    layout: LayoutParams = field(default_factory=LayoutParams)
-    sweep: SweepParams = field(default_factory=SweepParams)
+    power: float = 0.5

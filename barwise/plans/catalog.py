@@ -92,15 +92,6 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def _job_folder(spark: SparkSession, name: str) -> str | None:
-    """A fresh output folder below the shared folder the session names in
-    ``spark.checkpoint.dir``, or None when it names none (the query then
-    returns its result without writing tables)."""
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
-        return None
-    return new_job_folder(spark, name)
-
-
 def clean_frame(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_bars(_read(spark, folder, "price_bars"))
 
@@ -115,9 +106,7 @@ def indicator_frame(spark: SparkSession, folder: str) -> DataFrame:
 def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Latest valid delivery of every (symbol, ts): writes the clean bar table
     partitioned by symbol and the quarantine, and checks (symbol, ts) unique."""
-    out = _job_folder(spark, "clean_bars")
-    if out is None:
-        return clean_frame(spark, folder)
+    out = new_job_folder(spark, "clean_bars")
     return jobs.clean_bar_job(spark, folder, out).bars
 
 
@@ -145,9 +134,7 @@ def squeeze_indicator_table(spark: SparkSession, folder: str) -> DataFrame:
     """Indicator table with batch numbers, the base of every backtest: checks
     the settings, writes the table partitioned by (symbol, row_index) and
     checks (symbol, ts) unique."""
-    out = _job_folder(spark, "indicator")
-    if out is None:
-        return indicator.squeeze_indicator_table(indicator_frame(spark, folder))
+    out = new_job_folder(spark, "indicator")
     return jobs.indicator_job(spark, folder, out, clean=materialize(clean_frame(spark, folder)))
 
 
@@ -260,9 +247,7 @@ def strategy_centroid_sweep(spark: SparkSession, folder: str) -> DataFrame:
     indicator table (by symbol and batch), the backtest table (by symbol and
     batch) and the centroid table (by symbol), each computed once and read back
     by the step after it."""
-    out = _job_folder(spark, "strategy")
-    if out is None:
-        return sweep_frame(spark, folder)
+    out = new_job_folder(spark, "strategy")
     jobs.require_valid_settings(spark, folder)
     rows = backtest_input(spark, folder)
     table = jobs.write_table(rows.select("symbol", "ts", "close_price", "squeeze", "momentum",
@@ -394,9 +379,7 @@ def date_spine(spark: SparkSession, folder: str) -> DataFrame:
 def breadth_feature_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Daily spine with close and open of all seventeen aligned breadth series,
     written as a table."""
-    out = _job_folder(spark, "breadth_panel")
-    if out is None:
-        return series.breadth_feature_panel(spark, _read(spark, folder, "breadth_quotes"))
+    out = new_job_folder(spark, "breadth_panel")
     return jobs.breadth_panel_job(spark, folder, out)
 
 
@@ -497,9 +480,7 @@ def option_prices(spark: SparkSession, folder: str) -> DataFrame:
 def option_greeks(spark: SparkSession, folder: str) -> DataFrame:
     """Finite-difference greeks of the call along each symbol's priced bars,
     written as the option table (partitioned by symbol)."""
-    out = _job_folder(spark, "options")
-    if out is None:
-        return options.option_greeks(option_prices(spark, folder))
+    out = new_job_folder(spark, "options")
     return jobs.option_table_job(option_prices(spark, folder), out)
 
 
@@ -529,7 +510,7 @@ def kalman_regime_signal(spark: SparkSession, folder: str) -> DataFrame:
 def kde_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling density weights of each symbol's daily log returns."""
     rets = features.daily_returns(daily_frame(spark, folder)).select("symbol", "day", "log_return")
-    return smoothing.rolling_kde_weights(rets, ["symbol"], "day", "log_return")
+    return smoothing.rolling_density_weights(rets, ["symbol"], "day", "log_return")
 
 
 def kalman_kde_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -538,6 +519,6 @@ def kalman_kde_weights(spark: SparkSession, folder: str) -> DataFrame:
     joined = (regime.join(pvalue_log_diff(spark, folder).select("date_index", "pvalue_ar1"), "date_index")
               .join(dominance_returns_join(spark, folder)
                     .select(F.col("day").alias("date_index"), "log_return", "dominance"), "date_index"))
-    weighed = smoothing.rolling_kde_weights(joined, [], "date_index", "adj_log_return")
+    weighed = smoothing.rolling_density_weights(joined, [], "date_index", "adj_log_return")
     return weighed.select("date_index", "log_return", "pvalue_ar1", "dominance", "lead_log_return",
                           F.col("scaled").alias("kalman_filter"), "indicator", "adj_log_return", "weight")

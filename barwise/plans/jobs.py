@@ -38,7 +38,8 @@ def write_table(df: DataFrame, path: str, partitions: Sequence[str] = (),
     """
     if partitions and order:
         df = df.repartitionByRange(*partitions, *order)
-    writer = df.write.mode("overwrite")
+    # A rewrite replaces the whole table, partitions without new rows included.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.numeric import erf, round_half_away
 from barwise.operators import smoothing
-from barwise.params import KalmanParams, KdeParams
+from barwise.params import DensityParams, KalmanParams
 
 
 def test_erf_matches_math(spark):
@@ -44,51 +44,32 @@ def test_kalman_blocked_scan_matches_loop(spark):
     ys = rng.normal(0, 0.05, 3000).tolist()
     dates = pd.date_range("2000-01-01", periods=len(ys), freq="D").date
     df = spark.createDataFrame(list(zip(dates, ys)), "date_index date, y double")
-    for params in (KalmanParams(), KalmanParams(q=0.5, h=0.01)):
+    for params in (KalmanParams(), KalmanParams(q=0.5, h=0.01), KalmanParams(q=1e-14, h=1.0), KalmanParams(q=0.0)):
         got = smoothing.kalman_forecast(df, p=params).orderBy("date_index").toPandas()["forecast"].to_numpy()
         want = np.array(_kalman_loop(ys, params.q, params.h))
         assert np.max(np.abs(got - want)) < 1e-12
 
 
-def _kde_direct(sample, points):
-    n = len(sample)
-    sd = float(np.std(sample, ddof=1))
-    bw = sd * n ** (-0.2)
-    return np.array([sum(math.exp(-0.5 * ((x - s) / bw) ** 2) for s in sample) / (n * bw * math.sqrt(2 * math.pi))
-                     for x in points])
-
-
-def test_window_weights_against_direct_formula():
-    rng = np.random.default_rng(2)
-    x = rng.normal(0.001, 0.03, 30)
-    lam, shift, m = 0.5, 1.0, 64
-    grid = np.linspace(x.min(), x.max(), m)
-    pdf = _kde_direct(x, grid)
-    pdf /= pdf.sum()
-    tr = ((x + 1) ** lam - 1) / lam
-    tgrid = np.linspace(tr.min(), tr.max(), m)
-    tpdf = _kde_direct(tr, tgrid)
-    tpdf /= tpdf.sum()
-    tgrid = tgrid + shift * (grid[pdf.argmax()] - tgrid[tpdf.argmax()])
-    want = np.interp(tr, tgrid, tpdf)
-    want /= want.max()
-    got = smoothing.window_weights(x, lam, shift, m)
-    assert np.max(np.abs(got - want)) < 1e-12
-    assert smoothing.window_weights(np.full(30, 0.01), lam, shift, m) is None
-
-
-def test_rolling_kde_weights(spark):
+def test_density_weights(spark):
+    """Each weight against the two densities summed directly."""
     rng = np.random.default_rng(4)
-    vals = rng.normal(0, 0.02, 80)
-    dates = pd.date_range("2021-01-01", periods=80, freq="D").date
-    df = spark.createDataFrame([("A", d, float(v)) for d, v in zip(dates, vals)] + [("B", dates[0], 0.01)],
+    vals = rng.normal(0, 0.2, 60)
+    dates = pd.date_range("2021-01-01", periods=60, freq="D").date
+    df = spark.createDataFrame([("A", d, float(v)) for d, v in zip(dates, vals)] + [("B", dates[0], 0.01), ("C", dates[0], None)],
                                "symbol string, day date, r double")
-    p = KdeParams(window=20, grid_points=128)
-    got = smoothing.rolling_kde_weights(df, ["symbol"], "day", "r", p).toPandas()
-    a = got[got.symbol == "A"].sort_values("day")["weight"].to_numpy()
-    first = smoothing.window_weights(vals[:20], p.lam, p.shift, p.grid_points)
-    assert np.allclose(a[:20], first, atol=1e-12)
-    for i in range(20, 80):
-        w = smoothing.window_weights(vals[i - 19:i + 1], p.lam, p.shift, p.grid_points)
-        assert abs(a[i] - w[-1]) < 1e-12
-    assert got[got.symbol == "B"]["weight"].isna().all()
+
+    def direct(at, sample):
+        width = 1.06 * np.std(sample, ddof=1) * len(sample) ** -0.2
+        return np.mean(np.exp(-((at - sample) ** 2) / (2 * width ** 2))) / (width * math.sqrt(2 * math.pi))
+
+    got = smoothing.rolling_density_weights(df, ["symbol"], "day", "r", DensityParams(window=20)).toPandas()
+    weights = got[got.symbol == "A"].sort_values("day")["weight"].to_numpy()
+    assert np.isnan(weights[:19]).all()
+    for i in range(19, 60):
+        x = vals[i - 19:i + 1]
+        raw, bent = direct(x[-1], x), direct(2 * math.sqrt(1 + x[-1]) - 2, 2 * np.sqrt(1 + x) - 2) / math.sqrt(1 + x[-1])
+        assert abs(weights[i] - raw / (raw + bent)) < 1e-12
+    assert got[got.symbol != "A"]["weight"].isna().all()
+    # A transform that changes nothing leaves both densities equal.
+    same = smoothing.rolling_density_weights(df, ["symbol"], "day", "r", DensityParams(window=20, power=1.0)).toPandas()
+    assert np.allclose(same["weight"].dropna(), 0.5)
