@@ -33,8 +33,13 @@ from barwise.llm.fingerprints import mix, shingle_set
 from barwise.llm.text import short_batches
 from barwise.session import materialize
 
-BLOCK = 512
-_COLUMNS = 4096
+# A task compares texts of about this weight with as many others; a text weighs its
+# shingles and ``_TEXT``, so that short texts don't become too many.
+BLOCK = 1 << 19
+_TEXT = 128
+_ROOM_SHINGLES = 1 << 16
+_COLUMNS = 1024
+_PAIRS = 1 << 22
 
 
 class Scheme(NamedTuple):
@@ -151,24 +156,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                         found.append(signatures(shingles, percent))
                         nodes.append(np.full(len(found[-1]), node))
                 if nodes:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(nodes)), pa.array(np.concatenate(found))], names=["node", "signature"])
+                    yield packed(np.concatenate(nodes), np.concatenate(found), rooms)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     content = texts.select("doc_id", F.col("text").cast("binary"))
     with short_batches(docs.sparkSession):
         members = materialize(content.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "members")
 
-    # Every node that shares a signature hangs below the signature's smallest node.
-    # Both sides of the join read one shuffle.
-    signed = content.mapInArrow(sign, "node long, signature long").repartition("signature")
-    least = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = least.where("low < high").select("signature", "low")
-    candidates = signed.join(shared, "signature").where("node > low").select(
-        F.col("node").alias("a"), F.col("low").alias("b"))
+    weight = members.agg(F.sum(F.col("n_shingles") + _TEXT)).first()[0] or 0
+    rooms = 1 + weight // _ROOM_SHINGLES
+    candidates = content.mapInArrow(sign, "room long, signatures binary, nodes binary").groupBy("room").applyInArrow(
+        meet, "a long, b long")
     with short_batches(docs.sparkSession):
         families = materialize(connected_components(candidates), "families")
-    links = linked_in_families(texts, members, families, words, percent)
+    links = linked_in_families(texts, members, families, 1 + weight // BLOCK, words, percent)
     groups = connected_components(links).withColumnRenamed("component", "top")
 
     placed = members.join(groups, "node", "left").withColumn("top", F.coalesce("top", "node"))
@@ -178,25 +179,69 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def linked_in_families(texts: DataFrame, members: DataFrame, families: DataFrame,
+def packed(nodes: np.ndarray, found: np.ndarray, rooms: int) -> pa.RecordBatch:
+    """Signatures and their nodes, as one row for each room they meet others in.
+
+    A signature that several of the nodes have is sent once, for the smallest of
+    them; each other one is tied to that node by a signature of just the two. So
+    however many texts share a signature, few rows meet in its room.
+    """
+    found = found.view(np.uint64)
+    node, low, first = _least(nodes, found)
+    tie, one = np.unique(mix(mix(node[~first].view(np.uint64)) + low[~first].view(np.uint64)), return_index=True)
+    keys = np.concatenate([np.sort(found)[first], tie, tie])
+    nodes = np.concatenate([node[first], node[~first][one], low[~first][one]])
+    room = (keys >> np.uint64(32)) % np.uint64(rooms)
+    order = np.argsort(room, kind="stable")
+    used, starts = np.unique(room[order], return_index=True)
+    ends = np.append(starts, len(order))
+
+    def rows(values: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(used), [
+            None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+    # A room holds so few signatures that half their bits tell them apart.
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used.astype(np.int64)), rows(keys[order].astype(np.uint32)), rows(nodes[order])],
+        names=["room", "signatures", "nodes"])
+
+
+def meet(table: pa.Table) -> pa.Table:
+    """Candidate links of one room: every node that shares a signature hangs below
+    the signature's smallest node."""
+    found = np.frombuffer(b"".join(table["signatures"].to_pylist()), np.uint32)
+    node, low, _ = _least(np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64), found)
+    apart = node != low
+    return pa.table({"a": node[apart], "b": low[apart]}).group_by(["a", "b"]).aggregate([])
+
+
+def _least(nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In the order of keys: nodes, the smallest node with the same key, and whether
+    the row is its key's first."""
+    order = np.lexsort((nodes, keys))
+    nodes, keys = nodes[order], keys[order]
+    first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    return nodes, nodes[first][np.cumsum(first) - 1], first
+
+
+def linked_in_families(texts: DataFrame, members: DataFrame, families: DataFrame, rooms: int,
                        words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the similar nodes of each family.
 
-    One row of each node brings its text. Small families share a task's block by
-    chance; a family larger than a block is dealt to blocks of about ``BLOCK``
-    nodes, and each two of them meet in a task of their own.
+    One row of each node brings its text. Small families share one of ``rooms``
+    tasks by chance; a family heavier than ``BLOCK`` is dealt to blocks of about that
+    weight, and each two of them meet in a task of their own.
     """
-    sizes = families.groupBy("component").agg(F.count("*").alias("size"))
-    speakers = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = families.join(speakers, "node").join(sizes, "component")
+    speakers = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    placed = families.join(speakers, "node")
+    sizes = placed.groupBy("component").agg(F.sum(F.col("n_shingles") + _TEXT).alias("size"))
+    chosen = placed.drop("n_shingles").join(sizes, "component")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     chosen = chosen.withColumn("blocks", blocks).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
         F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")),
                     lambda k: F.struct(F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j"))))
-    # Small families are gathered by a hash into tasks' worth of about half a block.
-    rooms = 1 + families.count() // (BLOCK // 2)
     placed = chosen.select(
         "doc_id", "node", "component",
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(rooms)))
@@ -228,29 +273,49 @@ def forest(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple
     """Links that join every connected group of the given sets to its first node."""
     if len(nodes) < 2:
         return []
-    sizes = np.array([len(s) for s in sets], np.float64)
-    owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
-    _, column, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    place = np.cumsum(df > 1) - 1
-    common = df[column] > 1
-    owner, column = owner[common], place[column[common]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    both = np.zeros((len(sets), len(sets)))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-        first, last = np.searchsorted(column, [start, start + _COLUMNS])
-        holds = np.zeros((len(sets), _COLUMNS), np.float32)
-        holds[owner[first:last], column[first:last] - start] = 1
+    sizes = np.array([len(s) for s in sets])
+    both = shared_counts(sets)
+    linked = np.zeros(both.shape, bool)
+    for k, row in enumerate(both):
+        linked[k] = 100 * row.astype(np.int64) >= percent * (sizes[k] + sizes - row)
+    links, left = [], np.ones(len(sets), bool)
+    for k in range(len(sets)):
+        reached = np.array([k]) if left[k] else np.zeros(0, np.int64)
+        left[k] = False
+        while len(reached):
+            reached = np.flatnonzero(linked[reached].any(axis=0) & left)
+            left[reached] = False
+            links += [(nodes[i], nodes[k]) for i in reached]
+    return links
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share (off the diagonal). Shingles of many sets
+    are counted by a matrix product, those of few by listing the pairs they make."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    owner, shingles = owner[order], shingles[order]
+    starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+    holders = np.diff(np.append(starts, len(owner)))
+    both = np.zeros((n, n), np.float32)
+    wide = 8 * holders > n
+    for count in np.unique(holders[~wide & (holders > 1)]).tolist():
+        own = starts[~wide & (holders == count)]
+        step = max(1, _PAIRS // count**2)
+        for k in range(0, len(own), step):
+            held = owner[own[k:k + step, None] + np.arange(count)]
+            np.add.at(both.reshape(-1), (held[:, :, None] * n + held[:, None, :]).ravel(), np.float32(1))
+    starts, holders = starts[wide & (holders > 1)], holders[wide & (holders > 1)]
+    for k in range(0, len(starts), _COLUMNS):
+        counts = holders[k:k + _COLUMNS]
+        column = np.repeat(np.arange(len(counts)), counts)
+        within = np.arange(len(column)) - np.repeat(np.cumsum(counts) - counts, counts)
+        holds = np.zeros((n, len(counts)), np.float32)
+        holds[owner[np.repeat(starts[k:k + _COLUMNS], counts) + within], column] = 1
         both += holds @ holds.T
-    linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
-    while True:
-        least = np.where(linked, label[None, :], len(sets)).min(axis=1)
-        least = least[least]
-        if np.array_equal(least, label):
-            return [(nodes[k], nodes[low]) for k, low in enumerate(label) if k != low]
-        label = least
+    return both
 
 
 def _portions(batch: pa.RecordBatch, rows: int = 256) -> Iterator[tuple[list, list]]:

@@ -37,7 +37,7 @@ def edited(rng, words, edits):
 
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_matches_a_comparison_of_all_pairs(spark, words, percent, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK", 16)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 1500)
     rng = random.Random(words)
     rows = [(1, None, "x"), (2, "", "x"), (3, " \n ", "x"), (4, "one", "x"), (5, "ONE", "x"), (6, "one two", "x"),
             (7, "é\x85è one", None), (8, "É\x85è one", None)]
@@ -62,6 +62,22 @@ def test_empty_table(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_shared_counts_of_rare_and_frequent_shingles():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(np.concatenate([rng.integers(0, 9, 5), rng.integers(0, 900, 60)]).astype(np.uint64)) for _ in range(90)]
+    counts = jaccard_join.shared_counts(sets)
+    for a in range(90):
+        for b in range(a):
+            assert counts[a, b] == counts[b, a] == len(np.intersect1d(sets[a], sets[b]))
+
+
+def test_nodes_of_one_signature_stay_connected_when_packed():
+    nodes, found = np.array([5, 7, 9, 7, 11]), np.array([1, 1, 1, 2, 2])
+    rows = [jaccard_join.packed(nodes[k], found[k], 1) for k in (slice(0, 3), slice(3, 5))]
+    links = jaccard_join.meet(jaccard_join.pa.Table.from_batches(rows)).to_pylist()
+    assert {(link["a"], link["b"]) for link in links} == {(7, 5), (9, 5), (11, 7)}
+
+
 def test_signatures_are_shared_within_the_allowed_difference():
     rng = random.Random(5)
     import numpy as np
