@@ -18,9 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder. Edges of a node to itself give it a component of its own; edges with
     a null end are dropped. An empty table has no components.
     """
-    edges = edges.where("a is not null and b is not null")
+    # Edges may be costly to find, so they are found once.
+    edges = materialize(edges.where("a is not null and b is not null").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     alone = edges.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
-    links = materialize(_downward(edges), "links")
+    links = edges.where("a != b")
     while True:
         both = links.union(links.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))

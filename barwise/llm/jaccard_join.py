@@ -10,7 +10,7 @@ share at least one:
   most ``k // groups`` of the differences. Each group is dealt again to parts, and
   a signature is made for each choice of parts that leaves so many out.
 
-Documents connected through shared signatures form a family. Only inside a family
+Documents of a band connected through shared signatures form a family. Only inside a family
 are sets compared, in blocks of bounded size, and what leaves a block is a forest
 of its links instead of all pairs. Copies with equal sets count as one node
 throughout, so a document copied a million times costs no more than one.
@@ -92,16 +92,20 @@ def band_of(size: int) -> int:
     return band
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set: those of its own size band, and of the next band if
+def bands_of(size: int, percent: int) -> list[int]:
+    """Bands in which a set of this size is compared: its own, and the next ones if
     a set there can still be similar enough."""
-    own = band_of(len(shingles))
-    bands = [own]
-    while len(shingles) * 100 >= band_start(bands[-1] + 1) * percent:
+    bands = [band_of(size)]
+    while size * 100 >= band_start(bands[-1] + 1) * percent:
         bands.append(bands[-1] + 1)
+    return bands
+
+
+def signatures(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Signatures of a set for each of its bands."""
     spread = mix(shingles)
     found = []
-    for band in bands:
+    for band in bands_of(len(shingles), percent):
         s = scheme(band, percent)
         slot = ((spread >> np.uint64(32)) % np.uint64(s.groups * s.parts)).astype(np.int64)
         sums = np.zeros(s.groups * s.parts, np.uint64)
@@ -115,7 +119,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if np.count_nonzero(empty.any(axis=1)) <= s.spare:
             keys = keys[~empty]
         found.append(keys.ravel())
-    return np.concatenate(found).view(np.int64)
+    return found
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -140,8 +144,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 sets = [shingle_set(text, words) for text in texts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())],
-                    names=["doc_id", "n_shingles", "node"])
+                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                     pa.array([bands_of(len(s), percent) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "node", "bands"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -153,15 +158,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                     node = set_key(shingles) if len(shingles) else None
                     if node is not None and node not in seen:
                         seen.add(node)
-                        found.append(signatures(shingles, percent))
-                        nodes.append(np.full(len(found[-1]), node))
+                        # A set is a node of its own in each band, so families don't span sizes.
+                        for band, keys in zip(bands_of(len(shingles), percent), signatures(shingles, percent), strict=True):
+                            found.append(keys)
+                            nodes.append(np.full(len(keys), node ^ band))
                 if nodes:
                     yield packed(np.concatenate(nodes), np.concatenate(found), rooms)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     content = texts.select("doc_id", F.col("text").cast("binary"))
     with short_batches(docs.sparkSession):
-        members = materialize(content.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "members")
+        members = materialize(content.mapInArrow(measure, "doc_id long, n_shingles long, node long, bands array<long>"), "members")
 
     weight = members.agg(F.sum(F.col("n_shingles") + _TEXT)).first()[0] or 0
     rooms = 1 + weight // _ROOM_SHINGLES
@@ -186,7 +193,6 @@ def packed(nodes: np.ndarray, found: np.ndarray, rooms: int) -> pa.RecordBatch:
     them; each other one is tied to that node by a signature of just the two. So
     however many texts share a signature, few rows meet in its room.
     """
-    found = found.view(np.uint64)
     node, low, first = _least(nodes, found)
     tie, one = np.unique(mix(mix(node[~first].view(np.uint64)) + low[~first].view(np.uint64)), return_index=True)
     keys = np.concatenate([np.sort(found)[first], tie, tie])
@@ -232,8 +238,10 @@ def linked_in_families(texts: DataFrame, members: DataFrame, families: DataFrame
     tasks by chance; a family heavier than ``BLOCK`` is dealt to blocks of about that
     weight, and each two of them meet in a task of their own.
     """
-    speakers = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    placed = families.join(speakers, "node")
+    speakers = members.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("bands").alias("bands"))
+    speakers = speakers.withColumn("band", F.explode("bands")).withColumn("own", F.col("node").bitwiseXOR(F.col("band")))
+    placed = speakers.drop("band", "bands").join(families.withColumnRenamed("node", "own"), "own").drop("own")
     sizes = placed.groupBy("component").agg(F.sum(F.col("n_shingles") + _TEXT).alias("size"))
     chosen = placed.drop("n_shingles").join(sizes, "component")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")

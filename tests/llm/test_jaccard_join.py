@@ -72,7 +72,7 @@ def test_shared_counts_of_rare_and_frequent_shingles():
 
 
 def test_nodes_of_one_signature_stay_connected_when_packed():
-    nodes, found = np.array([5, 7, 9, 7, 11]), np.array([1, 1, 1, 2, 2])
+    nodes, found = np.array([5, 7, 9, 7, 11]), np.array([1, 1, 1, 2, 2], np.uint64)
     rows = [jaccard_join.packed(nodes[k], found[k], 1) for k in (slice(0, 3), slice(3, 5))]
     links = jaccard_join.meet(jaccard_join.pa.Table.from_batches(rows)).to_pylist()
     assert {(link["a"], link["b"]) for link in links} == {(7, 5), (9, 5), (11, 7)}
@@ -86,4 +86,5 @@ def test_signatures_are_shared_within_the_allowed_difference():
             a = np.unique(np.array([rng.getrandbits(64) for _ in range(size)], np.uint64))
             drop = size * (100 - percent) // 100
             b = a[np.array(sorted(rng.sample(range(size), size - drop)))]
-            assert set(jaccard_join.signatures(a, percent)) & set(jaccard_join.signatures(b, percent)), (size, percent)
+            own, other = (set(np.concatenate(jaccard_join.signatures(s, percent)).tolist()) for s in (a, b))
+            assert own & other, (size, percent)
