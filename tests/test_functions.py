@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.numeric import erf, round_half_away
 from barwise.operators import smoothing
+from barwise.operators.cleaning import latest_deliveries
 from barwise.params import DensityParams, KalmanParams
 
 
@@ -73,3 +74,10 @@ def test_density_weights(spark):
     # A transform that changes nothing leaves both densities equal.
     same = smoothing.rolling_density_weights(df, ["symbol"], "day", "r", DensityParams(window=20, power=1.0)).toPandas()
     assert np.allclose(same["weight"].dropna(), 0.5)
+
+
+def test_deliveries_without_arrival_time_are_kept(spark):
+    at = pd.Timestamp("2021-01-01").to_pydatetime()
+    rows = [("A", 1, 5, None, 1.0), ("B", 1, None, at, 2.0), ("C", 1, None, None, 3.0), ("D", 1, 9, None, 4.0), ("D", 1, 2, at, 5.0)]
+    df = spark.createDataFrame(rows, "symbol string, ts long, bar_id long, received_at timestamp, close double")
+    assert {r.symbol: r.close for r in latest_deliveries(df).collect()} == {"A": 1.0, "B": 2.0, "C": 3.0, "D": 5.0}
