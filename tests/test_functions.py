@@ -65,10 +65,9 @@ def test_density_weights(spark):
 
     got = smoothing.rolling_density_weights(df, ["symbol"], "day", "r", DensityParams(window=20)).toPandas()
     weights = got[got.symbol == "A"].sort_values("day")["weight"].to_numpy()
-    assert np.isnan(weights[:19]).all()
-    for i in range(19, 60):
-        x = vals[i - 19:i + 1]
-        raw, bent = direct(x[-1], x), direct(2 * math.sqrt(1 + x[-1]) - 2, 2 * np.sqrt(1 + x) - 2) / math.sqrt(1 + x[-1])
+    for i in range(60):
+        x = vals[max(0, i - 19):max(20, i + 1)]
+        raw, bent = direct(vals[i], x), direct(2 * math.sqrt(1 + vals[i]) - 2, 2 * np.sqrt(1 + x) - 2) / math.sqrt(1 + vals[i])
         assert abs(weights[i] - raw / (raw + bent)) < 1e-12
     assert got[got.symbol != "A"]["weight"].isna().all()
     # A transform that changes nothing leaves both densities equal.
