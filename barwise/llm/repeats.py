@@ -3,12 +3,12 @@
 A string of ``LENGTH`` bytes is told by its anchor: the stretch of ``ANCHOR`` bytes in it
 with the least fingerprint. Equal strings have equal anchors, and neighbouring strings
 mostly share one, so a text becomes short runs of string starts with one anchor each. The
-suffixes that begin at anchors, about one in a hundred, are all the index holds.
+fingerprints of anchors, about one for a hundred bytes, are all the index holds.
 
-Each batch of documents brings its own suffix array, ordered by the anchors' fingerprints.
-It is scanned against the arrays of earlier batches for anchors found before, then joins
-them: two arrays of equal size merge into one of twice the size, so a suffix is rewritten
-only as often as the index doubles.
+The documents are split into batches, each with its own set of fingerprints. It is matched
+with the sets of earlier batches for anchors found before, then joins them: two sets of
+equal size merge into one of twice the size, so a fingerprint is rewritten only as often as
+the index doubles. The index lasts for one run.
 
 Runs with a repeated anchor are then judged exactly. Runs whose whole text recurs are
 repeated at once; where texts differ around the anchor, the strings themselves are
