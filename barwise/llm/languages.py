@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from barwise.session import materialize
 
 FEATURES = 1 << 14
-# Letter statistics are fitted on about this many documents that declare a language.
+# Letter statistics of a language are fitted on about this many documents that declare it.
 FIT_DOCUMENTS = 20000
 # Neighbouring letter groups overlap, so each counts as so much independent evidence.
 TEXT_WEIGHT = 0.2
@@ -48,12 +48,15 @@ def address_suffix(host: str | Column) -> Column:
 
 
 def fit_letters(docs: DataFrame, key: str = "doc_id", fit_documents: int = FIT_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of each letter group in each, from about
-    ``fit_documents`` rows of ``docs`` that have a ``declared`` language. Only these
-    statistics, of fixed size for each language, come to the driver."""
+    """Languages and the log probability of each letter group in each, for every
+    language that a row of ``docs`` has as ``declared``. A language is learnt from about
+    ``fit_documents`` of its rows, or all if it has fewer. Only these statistics, of
+    fixed size for each language, come to the driver."""
     known = docs.where(F.col("declared").isNotNull())
-    rate = fit_documents / max(1, known.count())
-    sample = known if rate >= 1 else known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(rate * 1_000_000))
+    sizes = materialize(known.groupBy("declared").agg(F.count("*").alias("_rows")), "languages")
+    # The text takes part in the draw, so that rows without a key are drawn one by one.
+    draw = F.pmod(F.xxhash64(key, "text"), F.lit(1 << 40)) / float(1 << 40)
+    sample = known.join(F.broadcast(sizes), "declared").where(draw * F.col("_rows") < fit_documents)
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -69,7 +72,7 @@ def fit_letters(docs: DataFrame, key: str = "doc_id", fit_documents: int = FIT_D
 
     counted = sample.select("declared", "text").mapInArrow(count, "declared string, feature long, n long")
     table = counted.groupBy("declared", "feature").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(table["declared"].unique())
+    languages = sorted(r.declared for r in sizes.collect())
     counts = np.full((FEATURES, len(languages)), 0.5)
     np.add.at(counts, (table["feature"].to_numpy(int), table["declared"].map(languages.index).to_numpy(int)), table["n"])
     return languages, np.log(counts / counts.sum(axis=0)).astype(np.float32)
@@ -105,7 +108,7 @@ def identify(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         return pa.array(out, pa.list_(pa.float64()))
 
     places = range(len(languages))
-    declared = [F.when(F.col("declared").isin(languages), F.when(F.col("declared") == own, float(np.log(DECLARED_RIGHT)))
+    declared = [F.when(F.col("declared").isNotNull(), F.when(F.col("declared") == own, float(np.log(DECLARED_RIGHT)))
                        .otherwise(float(np.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1))))).otherwise(0.0)
                 for own in languages]
     scored = docs.withColumn("_text", text_scores("text"))
@@ -113,17 +116,16 @@ def identify(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     votes = scored.select("host", "suffix", own.alias("own")).select(
         "host", "suffix", (F.array_position("own", F.array_max("own")) - 1).alias("best"))
     tallies = materialize(votes.groupBy("host", "suffix").agg(
-        *[F.count(F.when(F.col("best") == k, 1)).cast("double").alias(f"n{k}") for k in places]), "tallies")
+        *[F.count(F.when(F.col("best") == k, 1)).cast("double").alias(f"n{k}") for k in places], F.count("best").alias("n")), "tallies")
 
     def shares(table: DataFrame, above: list[Column]) -> list[Column]:
-        total = sum((F.col(f"n{k}") for k in places), F.lit(0.0)) + SMOOTHING
-        return [(F.col(f"n{k}") + SMOOTHING * above[k]) / total for k in places]
+        return [(F.col(f"n{k}") + SMOOTHING * above[k]) / (F.col("n") + SMOOTHING) for k in places]
 
     def summed(table: DataFrame, *group: str) -> DataFrame:
-        return table.groupBy(*group).agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in places])
+        return table.groupBy(*group).agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in places], F.sum("n").alias("n"))
 
     corpus = summed(tallies).first()
-    everywhere = [F.lit((corpus[k] + 1) / (sum(corpus) + len(languages))) for k in places] if corpus[0] is not None else [F.lit(1.0)] * len(languages)
+    everywhere = [F.lit((corpus[k] + 1) / (corpus["n"] + len(languages))) for k in places] if corpus[0] is not None else [F.lit(1.0)] * len(languages)
     by_suffix = summed(tallies, "suffix")
     suffix_prior = materialize(by_suffix.select(F.col("suffix").alias("_s"), F.array(*shares(by_suffix, everywhere)).alias("_above")), "suffixes")
     by_host = tallies.join(suffix_prior, F.col("suffix").eqNullSafe(F.col("_s")))

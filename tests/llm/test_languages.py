@@ -42,6 +42,15 @@ def test_evidence_beyond_the_text(spark, rows):
     assert not (out[2002].accepted or out[2003].accepted or out[2004].accepted)
 
 
+def test_rare_languages_are_learnt_from_all_their_rows(spark, rows):
+    rare = [(3000 + k, "ja nej och det som en", "sv", None, None) for k in range(4)]
+    docs = spark.createDataFrame([(*r, None) for r in rows + rare], SCHEMA)
+    found, letters = languages.fit_letters(docs, fit_documents=5)
+    assert found == ["de", "en", "fr", "sv"]
+    own = letters[languages.letter_groups("ja nej och det som en")].sum(axis=0)
+    assert own.argmax() == 3
+
+
 def test_tags_and_suffixes(spark):
     tags = spark.createDataFrame([("de-AT", "m.example.co.uk"), ("EN", "localhost"), ("none at all", "a.fr:80"), (None, None)], "tag string, host string")
     out = tags.select(languages.declared_language("tag").alias("t"), languages.address_suffix("host").alias("s")).collect()
