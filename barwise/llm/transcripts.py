@@ -27,6 +27,9 @@ ROOM_SEGMENTS = 2000
 CHANGE_WITHIN = 1e-4
 # A marker names the right speaker with this probability.
 MARKER_RIGHT = 0.999
+# The role a turn is stored with names the speaker of each of its lines so surely that
+# neither markers nor the order of speakers outweigh it.
+ROLE_RIGHT = 1 - 1e-12
 _NAMES = {"system": 0, "instructions": 0, "user": 1, "human": 1, "customer": 1, "question": 1, "q": 1,
           "assistant": 2, "ai": 2, "bot": 2, "model": 2, "agent": 2, "answer": 2, "a": 2, "gpt": 2}
 _MARKER = re.compile(r"^\s*(?:#+\s*|\*\*|<\|(?:im_start\|>)?|\[)?(" + "|".join(sorted(_NAMES, key=len, reverse=True)) +
@@ -34,21 +37,24 @@ _MARKER = re.compile(r"^\s*(?:#+\s*|\*\*|<\|(?:im_start\|>)?|\[)?(" + "|".join(s
 _LOOKS = 16
 
 
-def read_lines(role: str | None, text: str | None) -> tuple[list[str], list[int], list[int]]:
-    """Lines of a turn without speaker markers; the speaker each is marked with (-1:
-    none); and a number for what the line looks like."""
-    lines, marks, looks = [], [], []
+def known_role(role: str | None) -> int:
+    """The speaker a role stands for, or -1."""
+    return _NAMES.get((role or "").strip().lower(), -1)
+
+
+def read_lines(text: str | None) -> tuple[list[str], list[int], list[int], list[int]]:
+    """Lines of a turn; the length of the speaker marker each begins with; the speaker
+    it names (-1: none); and a number for what the line looks like without it."""
+    lines, cuts, marks, looks = [], [], [], []
     for k, line in enumerate((text or "").split("\n")):
         found = _MARKER.match(line)
-        mark = _NAMES[found[1].lower()] if found else -1
-        if not k and mark < 0:
-            mark = _NAMES.get((role or "").strip().lower(), -1)
-        line = line[found.end():] if found else line
         lines.append(line)
-        marks.append(mark)
+        cuts.append(found.end() if found else 0)
+        marks.append(_NAMES[found[1].lower()] if found else -1)
+        line = line[cuts[-1]:]
         words = len(line.split())
         looks.append((line.rstrip().endswith("?")) + 2 * (k > 0) + 4 * min(3, words // 12))
-    return lines, marks, looks
+    return lines, cuts, marks, looks
 
 
 class Model:
@@ -62,14 +68,17 @@ class Model:
         n = len(ROLES)
         self.within = np.log(np.full((n, n), CHANGE_WITHIN) + np.eye(n) * (1 - n * CHANGE_WITHIN))
         self.marked = np.log(np.full((n, n), (1 - MARKER_RIGHT) / (n - 1)) + np.eye(n) * (MARKER_RIGHT - (1 - MARKER_RIGHT) / (n - 1)))
+        self.known = np.log(np.full((n, n), (1 - ROLE_RIGHT) / (n - 1)) + np.eye(n) * (ROLE_RIGHT - (1 - ROLE_RIGHT) / (n - 1)))
         self.free = np.log(np.full((n, n), 1 / n))
 
-    def step(self, new_turn: bool, mark: int, look: int) -> np.ndarray:
+    def step(self, new_turn: bool, role: int, mark: int, look: int) -> np.ndarray:
         """Score of going from each speaker (row) to each (column) and saying a line."""
-        if mark < 0:
-            return (self.turn if new_turn else self.within) + self.look[:, look]
-        # Within a turn, a marker is what changes the speaker.
-        return (self.turn if new_turn else self.free) + self.look[:, look] + self.marked[:, mark]
+        # Within a turn of unknown role, a marker is what changes the speaker.
+        change = self.turn if new_turn else self.free if mark >= 0 and role < 0 else self.within
+        score = change + self.look[:, look]
+        if mark >= 0:
+            score = score + self.marked[:, mark]
+        return score + self.known[:, role] if role >= 0 else score
 
 
 def viterbi(steps: list[np.ndarray], start: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -97,9 +106,9 @@ def fit(turns: DataFrame) -> Model:
         looks = np.zeros((len(ROLES), _LOOKS), np.int64)
         for part in parts:
             for role, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                speaker = -1
-                for mark, look in zip(*read_lines(role, text)[1:], strict=True):
-                    speaker = mark if mark >= 0 else speaker
+                known = speaker = known_role(role)
+                for mark, look in zip(*read_lines(text)[2:], strict=True):
+                    speaker = mark if mark >= 0 and known < 0 else speaker
                     if speaker >= 0:
                         looks[speaker, look] += 1
         yield pa.RecordBatch.from_pydict({"role": np.repeat(np.arange(len(ROLES)), _LOOKS),
@@ -126,8 +135,9 @@ def format_turns(turns: DataFrame) -> DataFrame:
     are ignored): ``conv_id``, ``turn``, ``part``, ``role``, ``text`` and ``rendered``.
 
     A turn in which the speaker changes gives several parts, in order; every other
-    turn gives part 0. Markers that name the speaker leave the text; nothing else
-    does. A null or unknown role is recovered from the text and the other turns of
+    turn gives part 0. A known role holds for its whole turn. A marker leaves the text
+    where it names the speaker and the speaker changes or the role was unknown; nothing
+    else does. A null or unknown role is recovered from the text and the other turns of
     the conversation; a null text is empty. Rows without conv_id are conversations of
     their own, without turn they come first, and repeated turns follow each other.
     """
@@ -150,8 +160,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
             while last < len(rows) and all(rows[last][c] == rows[first][c] for c in key):
                 last += 1
             own = rows[first:last]
-            read = [read_lines(r["role"], r["text"]) for r in own]
-            steps = [model.step(k == 0, mark, look) for _, marks, looks in read
+            read = [(known_role(r["role"]), *read_lines(r["text"])) for r in own]
+            steps = [model.step(k == 0, role, mark, look) for role, _, _, marks, looks in read
                      for k, (mark, look) in enumerate(zip(marks, looks, strict=True))]
             yield rows[first], own, read, steps
             first = last
@@ -185,11 +195,17 @@ def format_turns(turns: DataFrame) -> DataFrame:
         for head, own, read, steps in segments(table):
             begin = start if head["before"] is None else np.where(np.arange(len(ROLES)) == head["before"], 0.0, -np.inf)
             score, back = viterbi(steps, begin)
-            states = iter(trace(back, int(score.argmax()) if head["after"] is None else head["after"])[1:])
-            for row, (lines, _, _) in zip(own, read, strict=True):
+            states = iter(trace(back, int(score.argmax()) if head["after"] is None else head["after"]))
+            # Before the first line of a conversation nobody has spoken.
+            before = next(states)
+            last = before if head["segment"] else -1
+            for row, (role, lines, cuts, marks, _) in zip(own, read, strict=True):
                 parts: list[tuple[int, list[str]]] = []
-                for line in lines:
+                for line, cut_at, mark in zip(lines, cuts, marks, strict=True):
                     speaker = next(states)
+                    if mark == speaker and (role < 0 or speaker != last):
+                        line = line[cut_at:]
+                    last = speaker
                     if not parts or parts[-1][0] != speaker:
                         parts.append((speaker, []))
                     parts[-1][1].append(line)

@@ -41,5 +41,14 @@ def test_markers_split_a_transcript(spark):
     assert [r.text for r in out if r.conv_id == 501] == [""]
 
 
+def test_words_that_look_like_markers_stay(spark):
+    recipe = "Here you are.\nInstructions: stir well.\nQ: Is it hot?\nAnswer: yes.\nServe."
+    rows = chats(random.Random(8), 20) + [
+        (600, 0, "user", "Model: X200, is it good?", "x"), (600, 1, "assistant", recipe, "x"), (600, 2, "user", "User: Thanks", "x")]
+    out = transcripts.format_turns(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.turn, r.part, r.role, r.text) for r in out if r.conv_id == 600) == [
+        (0, 0, "user", "Model: X200, is it good?"), (1, 0, "assistant", recipe), (2, 0, "user", "Thanks")]
+
+
 def test_empty_table(spark):
     assert transcripts.format_turns(spark.createDataFrame([], SCHEMA)).count() == 0
