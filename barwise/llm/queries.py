@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import (jaccard_join, languages, main_text, mixing, neighbours, packing, quality_rules, repeats,
-                         token_ledger, tokens, transcripts)
+from barwise.llm import (jaccard_join, languages, lexical_search, main_text, mixing, neighbours, packing, quality_rules,
+                         repeats, simhash, token_ledger, tokens, transcripts, whitening)
 from barwise.llm.text import count_words
 from barwise.session import materialize, new_job_folder
 
@@ -84,3 +84,18 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as canonical turns with recovered speakers."""
     return transcripts.format_turns(_table(spark, folder, "conversations"))
+
+
+def close_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most 2 bits."""
+    return simhash.similar_documents(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every vector."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
