@@ -1,7 +1,10 @@
-"""Connected components of a graph too large for one machine."""
+"""Connected components, of a graph too large for one machine and of a small one."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +47,17 @@ def _downward(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     return edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+
+
+def joined(count: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Smallest place that pairs connect each of ``count`` places with."""
+    root = np.arange(count)
+    for a, b in pairs:
+        while len(a):
+            low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+            apart = low != high
+            a, b = a[apart], b[apart]
+            np.minimum.at(root, high[apart], low[apart])
+            while len(a) and not np.array_equal(up := root[root], root):
+                root = up
+    return root

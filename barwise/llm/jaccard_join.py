@@ -10,10 +10,13 @@ share at least one:
   most ``k // groups`` of the differences. Each group is dealt again to parts, and
   a signature is made for each choice of parts that leaves so many out.
 
-Documents of a band connected through shared signatures form a family. Only inside a family
-are sets compared, in blocks of bounded size, and what leaves a block is a forest
-of its links instead of all pairs. Copies with equal sets count as one node
-throughout, so a document copied a million times costs no more than one.
+Documents of a band connected through shared signatures form a family. Inside a family
+short sketches are compared first: a shingle changes one cell of a sketch, so sets whose
+sketches differ in more cells than linked sets have differing shingles are apart. Only
+texts that this leaves together travel, once as a rule, and are compared exactly. Both
+happen in blocks of bounded size, and what leaves a block is a forest of its links instead of all pairs. Copies
+with equal sets count as one node throughout, so a document copied a million times costs
+no more than one.
 """
 
 from __future__ import annotations
@@ -25,10 +28,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.components import connected_components
+from barwise.llm.components import connected_components, joined
 from barwise.llm.fingerprints import mix, shingle_set
 from barwise.llm.text import short_batches
 from barwise.session import materialize
@@ -38,6 +41,9 @@ from barwise.session import materialize
 BLOCK = 1 << 19
 _TEXT = 128
 _ROOM_SHINGLES = 1 << 16
+# Signatures gather until each room gets about so many, or there are so many in all.
+_ROOM_SIGNATURES = 512
+_HELD_SIGNATURES = 1 << 22
 _COLUMNS = 1024
 _PAIRS = 1 << 22
 
@@ -61,7 +67,7 @@ def scheme(band: int, percent: int) -> Scheme:
     than that needs no signature for them: it also agrees elsewhere.
     """
     largest = band_start(band + 1) - 1
-    differing = 2 * largest * (100 - percent) // (100 + percent)
+    differing = most_differing(2 * largest, percent)
     if differing == 0:
         return Scheme(largest, 1, 1, 0, np.ones((1, 1), np.uint64))
     if differing <= 6:
@@ -76,6 +82,11 @@ def scheme(band: int, percent: int) -> Scheme:
     return Scheme(largest, groups, parts, spare, choices)
 
 
+def most_differing(size: int, percent: int) -> int:
+    """How many shingles two linked sets of together ``size`` shingles don't share, at most."""
+    return size * (100 - percent) // (100 + percent)
+
+
 @lru_cache(maxsize=4096)
 def band_start(band: int) -> int:
     """Smallest set size of a band; each band is a quarter wider than the last."""
@@ -122,6 +133,18 @@ def signatures(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
     return found
 
 
+def sketches(shingles: np.ndarray, percent: int) -> list[bytes]:
+    """Sketch of a set for each of its bands, one byte a cell. Each shingle counts in
+    one cell, so two sets differ in no more cells than shingles."""
+    spread = mix(shingles + np.uint64(1))
+    found = []
+    for band in bands_of(len(shingles), percent):
+        cells = 8 + most_differing(2 * band_start(band + 1), percent) // 4 * 8
+        sums = np.bincount(((spread >> np.uint64(32)) % np.uint64(cells)).astype(np.int64), spread & np.uint64(0xFFFF), cells)
+        found.append((sums.astype(np.int64) & 255).astype(np.uint8).tobytes())
+    return found
+
+
 def set_key(shingles: np.ndarray) -> int:
     """One fingerprint for a whole set."""
     return int(mix(np.array([mix(shingles + np.uint64(len(shingles))).sum()], np.uint64)).view(np.int64)[0])
@@ -140,46 +163,52 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts in _portions(batch):
-                sets = [shingle_set(text, words) for text in texts]
+            for part in _portions(batch):
+                sets = [shingle_set(text.as_py(), words) for text in part["text"]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    [part["doc_id"], part["mark"], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                     pa.array([bands_of(len(s), percent) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "node", "bands"])
+                     pa.array([bands_of(len(s), percent) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                     pa.array([sketches(s, percent) if len(s) else [] for s in sets], pa.list_(pa.binary()))],
+                    names=["doc_id", "mark", "n_shingles", "node", "bands", "sketches"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        nodes, found, held = [], [], 0
         for batch in batches:
-            for _, texts in _portions(batch):
-                nodes, found = [], []
-                for text in texts:
-                    shingles = shingle_set(text, words)
-                    node = set_key(shingles) if len(shingles) else None
-                    if node is not None and node not in seen:
-                        seen.add(node)
-                        # A set is a node of its own in each band, so families don't span sizes.
-                        for band, keys in zip(bands_of(len(shingles), percent), signatures(shingles, percent), strict=True):
-                            found.append(keys)
-                            nodes.append(np.full(len(keys), node ^ band))
-                if nodes:
+            for text in batch["text"]:
+                shingles = shingle_set(text.as_py(), words)
+                node = set_key(shingles) if len(shingles) else None
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    # A set is a node of its own in each band, so families don't span sizes.
+                    for band, keys in zip(bands_of(len(shingles), percent), signatures(shingles, percent), strict=True):
+                        found.append(keys)
+                        nodes.append(np.full(len(keys), node ^ band))
+                        held += len(keys)
+                if held >= min(rooms * _ROOM_SIGNATURES, _HELD_SIGNATURES):
                     yield packed(np.concatenate(nodes), np.concatenate(found), rooms)
+                    nodes, found, held = [], [], 0
+        if held:
+            yield packed(np.concatenate(nodes), np.concatenate(found), rooms)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    content = texts.select("doc_id", F.col("text").cast("binary"))
-    with short_batches(docs.sparkSession):
-        members = materialize(content.mapInArrow(measure, "doc_id long, n_shingles long, node long, bands array<long>"), "members")
-
-    weight = members.agg(F.sum(F.col("n_shingles") + _TEXT)).first()[0] or 0
-    rooms = 1 + weight // _ROOM_SHINGLES
-    candidates = content.mapInArrow(sign, "room long, signatures binary, nodes binary").groupBy("room").applyInArrow(
-        meet, "a long, b long")
+    # Texts and ids together name a row, as an id can be missing.
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.xxhash64("text").alias("mark"))
     with short_batches(docs.sparkSession):
+        members = materialize(texts.mapInArrow(
+            measure, "doc_id long, mark long, n_shingles long, node long, bands array<long>, sketches array<binary>"), "members")
+        weight = members.agg(F.sum(F.col("n_shingles") + _TEXT)).first()[0] or 0
+        rooms = 1 + weight // _ROOM_SHINGLES
+        candidates = texts.mapInArrow(sign, "room long, signatures binary, nodes binary").groupBy("room").applyInArrow(
+            meet, "a long, b long")
         families = materialize(connected_components(candidates), "families")
-    links = linked_in_families(texts, members, families, 1 + weight // BLOCK, words, percent)
-    groups = connected_components(links).withColumnRenamed("component", "top")
+    tasks = 1 + weight // BLOCK
+    close = materialize(connected_components(close_in_families(members, families, tasks, percent)), "close")
+    groups = connected_components(linked_in_families(texts, members, close, tasks, words, percent)).withColumnRenamed(
+        "component", "top")
 
-    placed = members.join(groups, "node", "left").withColumn("top", F.coalesce("top", "node"))
+    placed = members.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn(
+        "top", F.coalesce("top", "node"))
     named = placed.where("node is not null").groupBy("top").agg(F.min("doc_id").alias("component_id"))
     return placed.join(named, "top", "left").select(
         "doc_id", "n_shingles",
@@ -230,42 +259,88 @@ def _least(nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return nodes, nodes[first][np.cumsum(first) - 1], first
 
 
-def linked_in_families(texts: DataFrame, members: DataFrame, families: DataFrame, rooms: int,
-                       words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect the similar nodes of each family.
+def dealt(nodes: DataFrame, weight: Column, tasks: int) -> DataFrame:
+    """Add ``room``, ``i`` and ``j`` to nodes with a ``component``, so that each two nodes
+    of a component meet in a task.
 
-    One row of each node brings its text. Small families share one of ``rooms``
-    tasks by chance; a family heavier than ``BLOCK`` is dealt to blocks of about that
-    weight, and each two of them meet in a task of their own.
+    Small components share one of ``tasks`` rooms by chance. One heavier than ``BLOCK`` is
+    dealt to blocks of about that weight, and each two of them meet in a room of their own.
     """
-    speakers = members.groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("bands").alias("bands"))
-    speakers = speakers.withColumn("band", F.explode("bands")).withColumn("own", F.col("node").bitwiseXOR(F.col("band")))
-    placed = speakers.drop("band", "bands").join(families.withColumnRenamed("node", "own"), "own").drop("own")
-    sizes = placed.groupBy("component").agg(F.sum(F.col("n_shingles") + _TEXT).alias("size"))
-    chosen = placed.drop("n_shingles").join(sizes, "component")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    chosen = chosen.withColumn("blocks", blocks).withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    sizes = nodes.groupBy("component").agg(F.ceil(F.sum(weight) / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
         F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")),
                     lambda k: F.struct(F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j"))))
-    placed = chosen.select(
-        "doc_id", "node", "component",
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(rooms)))
-        .otherwise(F.col("component")).alias("room"),
-        F.explode(pairs).alias("pair"))
-    held = texts.join(placed, texts.doc_id.eqNullSafe(placed.doc_id)).select(
-        "node", "component", "room", "pair.i", "pair.j", F.col("text").cast("binary"))
+    room = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component"))
+    return nodes.join(sizes, "component").withColumn("block", block).select(
+        *nodes.columns, room.alias("room"), F.explode(pairs).alias("pair")).select("*", "pair.i", "pair.j").drop("pair")
+
+
+def _components(table: pa.Table) -> Iterator[pa.Table]:
+    """The rows of each component, by node."""
+    table = table.sort_by([("component", "ascending"), ("node", "ascending")])
+    component = table["component"].to_numpy()
+    bounds = [0, *(np.flatnonzero(component[1:] != component[:-1]) + 1).tolist(), len(component)]
+    for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+        yield table.slice(first, last - first)
+
+
+def close_in_families(members: DataFrame, families: DataFrame, tasks: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the nodes of each family whose sketches allow
+    that they are similar enough."""
+    speakers = members.where("node is not null").groupBy("node").agg(
+        *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketches")])
+    own = speakers.select("node", "n_shingles", F.explode(F.arrays_zip("bands", "sketches")).alias("of")).select(
+        "node", "n_shingles", F.col("of.sketches").alias("sketch"), F.col("node").bitwiseXOR(F.col("of.bands")).alias("own"))
+    placed = own.join(families.withColumnRenamed("node", "own"), "own").drop("own")
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        below, top = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for part in _components(table):
+            nodes = part["node"].to_numpy()
+            cells = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint64).reshape(len(nodes), -1)
+            root = joined(len(nodes), near_sketches(cells, part["n_shingles"].to_numpy(), percent))
+            hung = root != np.arange(len(root))
+            below.append(nodes[hung])
+            top.append(nodes[root[hung]])
+        return pa.table({"a": np.concatenate(below), "b": np.concatenate(top)})
+
+    return dealt(placed, F.length("sketch") + _TEXT, tasks).groupBy("room", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def near_sketches(cells: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs whose sketches (rows of ``cells``, eight cells to a number)
+    differ in no more cells than two linked sets of their sizes can."""
+    low = np.uint64(0x7F7F7F7F7F7F7F7F)
+    step = max(1, _PAIRS // max(1, cells.size))
+    for start in range(0, len(cells), step):
+        differing = cells[start:start + step, None] ^ cells[None, start:]
+        # The top bit of each byte tells whether the byte is not zero.
+        differing = ((differing & low) + low | differing) & ~low
+        count = np.bitwise_count(differing).sum(axis=2, dtype=np.int64)
+        together = sizes[start:start + step, None] + sizes[None, start:]
+        a, b = np.nonzero(count <= most_differing(together, percent))
+        yield a[a < b] + start, b[a < b] + start
+
+
+def linked_in_families(texts: DataFrame, members: DataFrame, families: DataFrame, tasks: int,
+                       words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the similar nodes of each family. One row of
+    each node brings its text."""
+    speakers = members.where("node is not null").groupBy("node").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark")).alias("of"), F.first("n_shingles").alias("n_shingles"))
+    placed = dealt(speakers.select("node", "n_shingles", "of.doc_id", "of.mark").join(families, "node"),
+                   F.col("n_shingles") + _TEXT, tasks).drop("n_shingles").withColumnRenamed("doc_id", "speaker")
+    # Of equal texts without id, one is enough.
+    texts = texts.where("doc_id is not null").union(texts.where("doc_id is null").distinct())
+    held = texts.join(placed, F.col("doc_id").eqNullSafe(F.col("speaker")) & (texts["mark"] == placed["mark"])).select(
+        "node", "component", "room", "i", "j", "text")
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("node", "ascending")])
-        nodes = table["node"].to_numpy()
-        bounds = np.flatnonzero(np.diff(table["component"].to_numpy(), prepend=np.nan, append=np.nan) != 0)
         ends = []
-        for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+        for part in _components(table):
             sets = {}
-            for node, text in zip(nodes[first:last].tolist(), table["text"][first:last], strict=True):
+            for node, text in zip(part["node"].to_pylist(), part["text"], strict=True):
                 if node not in sets:
                     shingles = shingle_set(text.as_py(), words)
                     if set_key(shingles) == node:
@@ -326,7 +401,6 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return both
 
 
-def _portions(batch: pa.RecordBatch, rows: int = 256) -> Iterator[tuple[list, list]]:
+def _portions(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, rows):
-        part = batch.slice(start, rows)
-        yield part.column(0).to_pylist(), part.column(1).to_pylist()
+        yield batch.slice(start, rows)

@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.components import connected_components
-from barwise.llm.gray_index import GrayIndex, close_pairs, gray_rank, joined, shared_bits
+from barwise.llm.components import connected_components, joined
+from barwise.llm.gray_index import GrayIndex, close_pairs, gray_rank, shared_bits
 from barwise.llm.text import short_batches
 from barwise.session import materialize
 

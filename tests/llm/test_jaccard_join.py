@@ -58,6 +58,29 @@ def test_repeated_rows_and_rows_without_id(spark):
     assert len(got) == 6
 
 
+def test_many_rows_without_id(spark):
+    texts = [" ".join(f"w{k}-{j}" for j in range(20)) for k in range(50)]
+    rows = [(None, texts[k % 50], "x") for k in range(20_000)] + [(3, texts[7], "x")]
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    assert len(got) == len(rows)
+    assert (got.component_id == 3).sum() == 401
+
+
+def test_linked_sets_have_near_sketches():
+    rng = np.random.default_rng(8)
+    for percent in (80, 90):
+        for size in (5, 30, 400):
+            base = rng.integers(0, 2**63, size, dtype=np.uint64)
+            sets = [np.unique(np.concatenate([base[k:], rng.integers(0, 2**63, k, dtype=np.uint64)]))
+                    for k in range(0, size // 4, max(1, size // 40))]
+            cells = np.array([np.frombuffer(jaccard_join.sketches(s, percent)[0], np.uint64) for s in sets])
+            near = {(a, b) for i, j in jaccard_join.near_sketches(cells, np.array([size] * len(sets)), percent)
+                    for a, b in zip(i.tolist(), j.tolist())}
+            linked = {(a, b) for b in range(len(sets)) for a in range(b)
+                      if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))}
+            assert linked <= near and (size < 400 or len(near) < len(sets) * (len(sets) - 1) / 2)
+
+
 def test_empty_table(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -6,7 +6,8 @@ import numpy as np
 import xxhash
 
 from barwise.llm import simhash
-from barwise.llm.gray_index import GrayIndex, close_pairs, gray_rank, joined
+from barwise.llm.components import joined
+from barwise.llm.gray_index import GrayIndex, close_pairs, gray_rank
 
 
 def near_codes(draw, families=40, size=30):
