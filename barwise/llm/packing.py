@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from barwise.llm import tokens
 
 SEQUENCE_TOKENS = 2048
-GROUP_DOCUMENTS = 4096
+GROUP_PIECES = 4096
 PATIENCE = 32
 
 
@@ -36,13 +36,12 @@ def document_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOK
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokens.encoding(vocabulary)
         for batch in batches:
             for first in range(0, batch.num_rows, 64):
                 rows = []
                 part = batch.slice(first, 64)
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
+                    ids = np.append(tokens.token_ids(vocabulary, text), end).astype("<u4")
                     stop = len(ids) % length or length
                     for piece, at in enumerate(range(stop, len(ids) + 1, length)):
                         start = max(0, at - length)
@@ -54,14 +53,21 @@ def document_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOK
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, documents: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def expected_pieces(docs: DataFrame, length: int = SEQUENCE_TOKENS) -> int:
+    """About how many pieces ``docs`` makes, at four bytes a token."""
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return rows + (size or 0) // (4 * length)
+
+
+def pack(pieces: DataFrame, expected: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``piece``,
     ``length`` of 1 to ``capacity``, and any others, which stay).
 
-    ``documents``, their rough number, sets how many groups are packed side by
-    side. Pieces of a sequence lie end to end from offset 0.
+    ``expected``, the rough number of pieces, sets how many groups are packed side by
+    side, so that a group's size is bounded whatever the length of documents. Pieces of
+    a sequence lie end to end from offset 0. An empty table stays empty.
     """
-    groups = 1 + documents // GROUP_DOCUMENTS
+    groups = 1 + expected // GROUP_PIECES
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
     names = pieces.columns

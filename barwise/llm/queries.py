@@ -34,7 +34,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     pieces = packing.document_pieces(docs, tokens.default_vocabulary()).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(pieces, docs.count())
+    return packing.pack(pieces, packing.expected_pieces(docs))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

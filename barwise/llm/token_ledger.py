@@ -24,9 +24,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, version: str) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` (``version``) and ``tokens`` of
     every row of ``docs``; other columns are ignored. A null text has no tokens."""
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokens.encoding(vocabulary)
         for part in parts:
-            counts = [len(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")) for text in part.column(3)]
+            counts = [len(tokens.token_ids(vocabulary, text.as_py())) for text in part.column(3)]
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:3], pa.array([version] * part.num_rows, pa.string()), pa.array(counts, pa.int64())],
                 names=["doc_id", "source", "lang", "tokenizer", "tokens"])

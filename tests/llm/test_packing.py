@@ -16,9 +16,8 @@ TEXTS = [None, "", "one", "<|endoftext|> it's 12 o'clock\n\n  é\U0001f600", "wo
 def test_ids_equal_the_vocabularys_own_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     own = Tokenizer.from_file(path)
-    for text in TEXTS:
-        ids = own.encode(text or "", add_special_tokens=False).ids
-        assert tokens.encoding(path).encode(text or "", allowed_special="all") == ids
+    for text in [*TEXTS, "a" + " " * 1_000_000 + "b", "\n" * 60_000 + "x\u3000\t" + "\u3000" * 70_000, " " * 50_000 + "\nend"]:
+        assert tokens.token_ids(path, text).tolist() == own.encode(text or "", add_special_tokens=False).ids
 
 
 def test_sequences_hold_every_document(spark):
@@ -65,3 +64,11 @@ def test_a_swap_empties_a_sequence():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(packing.document_pieces(docs, tokens.default_vocabulary()), 0).count() == 0
+
+
+def test_groups_of_long_documents_stay_small(spark):
+    docs = spark.createDataFrame([(k, "word " * 40_000) for k in range(40)], "doc_id long, text string")
+    expected = packing.expected_pieces(docs)
+    pieces = packing.document_pieces(docs, tokens.default_vocabulary())
+    assert 0.8 * pieces.count() < expected < 1.6 * pieces.count()
+    assert packing.expected_pieces(docs.limit(0)) == 0 == packing.pack(pieces.limit(0), 0).count()
