@@ -28,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -296,7 +297,9 @@ def close_in_families(members: DataFrame, families: DataFrame, tasks: int, perce
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         below, top = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for part in _components(table):
+        # Chance can tie sets of two bands together, whose sketches differ in length.
+        lengths = pc.binary_length(table["sketch"])
+        for part in (part for size in pc.unique(lengths) for part in _components(table.filter(pc.equal(lengths, size)))):
             nodes = part["node"].to_numpy()
             cells = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint64).reshape(len(nodes), -1)
             root = joined(len(nodes), near_sketches(cells, part["n_shingles"].to_numpy(), percent))
