@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+from numpy.polynomial import chebyshev
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,30 +24,31 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
-# Terms of the series below; enough for |x| <= 6, beyond which erf is +-1
-# to double precision.
-_ERF_TERMS = 160
-_ERF_LIMIT = 6.0
+# The error function is a polynomial on each short stretch of its axis, up to where it is 1 to
+# double precision.
+_ERF_LIMIT, _ERF_STRETCH, _ERF_DEGREE = 6.0, 0.25, 13
+
+
+def _erf_terms() -> list[list[float]]:
+    """For each power, its factor on every stretch, in the distance from the middle."""
+    half = _ERF_STRETCH / 2
+    rows = []
+    for k in range(int(_ERF_LIMIT / _ERF_STRETCH)):
+        middle = (k + 0.5) * _ERF_STRETCH
+        fitted = chebyshev.chebinterpolate(lambda x, m=middle: [math.erf(m + half * v) for v in x], _ERF_DEGREE)
+        rows.append(chebyshev.cheb2poly(fitted) / half ** np.arange(_ERF_DEGREE + 1))
+    return np.array(rows).T.tolist()
 
 
 def erf(x: Column) -> Column:
-    """Error function as a Spark expression.
-
-    Uses erf(x) = 2/sqrt(pi) * exp(-x^2) * sum_n x (2x^2)^n / (1*3*...*(2n+1)),
-    whose terms are all of one sign, so the sum is accurate to a few ulps.
-    """
-    ax = F.abs(x)
-    a = F.lit(2.0) * ax * ax
-    acc = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_ERF_TERMS)),
-        F.struct(ax.alias("term"), ax.alias("total")),
-        lambda s, n: F.struct(
-            (s["term"] * a / (F.lit(2) * n + F.lit(1))).alias("term"),
-            (s["total"] + s["term"] * a / (F.lit(2) * n + F.lit(1))).alias("total")),
-        lambda s: s["total"])
-    body = F.least(F.lit(1.0), F.lit(2.0 / math.sqrt(math.pi)) * F.exp(-ax * ax) * acc)
-    mag = F.when(ax > F.lit(_ERF_LIMIT), F.lit(1.0)).otherwise(body)
-    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.signum(x) * mag)
+    """Error function as a Spark expression, to about 1e-15."""
+    size = F.least(F.abs(x), F.lit(_ERF_LIMIT - 1e-12))
+    stretch = F.floor(size / F.lit(_ERF_STRETCH))
+    away = size - (stretch + F.lit(0.5)) * F.lit(_ERF_STRETCH)
+    value = F.lit(0.0)
+    for factors in reversed(_erf_terms()):
+        value = value * away + F.get(F.array(*[F.lit(f) for f in factors]), stretch.cast("int"))
+    return F.when(F.isnan(x), x).otherwise(F.signum(x) * value)
 
 
 def norm_cdf(x: Column) -> Column:

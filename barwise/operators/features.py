@@ -4,6 +4,7 @@ series, return distributions and data checks."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -204,3 +205,34 @@ def bar_key_uniqueness_check(bars: DataFrame) -> DataFrame:
         F.concat(F.col("symbol"), F.lit("|"), F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
         .alias("key_text"), "occurrences")
     return by_id.unionByName(by_key)
+
+
+def long_features(wide: DataFrame, date: str, names: Sequence[str]) -> DataFrame:
+    """Columns of a daily table as rows of ``day``, ``feature`` and ``value``, nulls left out."""
+    held = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in names]))
+    return wide.select(F.col(date).alias("day"), held.alias("of")).select("day", "of.*").where("value is not null")
+
+
+def daily_breadth(quotes: DataFrame) -> DataFrame:
+    """Mean close of each breadth indicator and day as a feature; copies count once."""
+    return quotes.distinct().groupBy(F.to_date("time").alias("day"), F.col("indicator").alias("feature")).agg(
+        F.avg("close").alias("value")).where("value is not null")
+
+
+def feature_return_correlation(daily: DataFrame, features: DataFrame, least_days: int = 3) -> DataFrame:
+    """Pearson's coefficient of every feature with every symbol's next-day return, over
+    the days that have both.
+
+    Days of a pair are counted and summed before they are brought together, so the
+    shuffle carries one row for each pair and task. Null if a side has one value only.
+    """
+    following = F.lead("close").over(Window.partitionBy("symbol").orderBy("day"))
+    returns = daily.select("symbol", "day", F.log(following / F.col("close")).alias("next_return")).where("next_return is not null")
+    value, change = F.col("value"), F.col("next_return")
+    pairs = returns.join(features, "day").groupBy("symbol", "feature").agg(
+        F.count("*").alias("days"), F.covar_pop(value, change).alias("_both"),
+        F.stddev_pop(value).alias("_value"), F.stddev_pop(change).alias("_change"),
+        ((F.min(value) < F.max(value)) & (F.min(change) < F.max(change))).alias("_varied"))
+    coefficient = F.col("_both") / F.col("_value") / F.col("_change")
+    return pairs.where(F.col("days") >= least_days).select("symbol", "feature", "days", F.when(
+        F.col("_varied"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))).alias("correlation"))

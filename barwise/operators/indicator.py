@@ -94,16 +94,22 @@ def rolling_bands(bars: DataFrame, p: IndicatorParams = IndicatorParams(),
     fit = _rolling(w, p.momentum_length)
     fitted = (F.avg("mom_x").over(fit)
               + F.regr_slope("mom_x", "mom_t").over(fit) * (F.col("mom_t") - F.avg("mom_t").over(fit)))
-    lo_bb, up_bb, lo_kc, up_kc = (F.col(c) for c in ("lower_bb_u", "upper_bb_u", "lower_kc_u", "upper_kc_u"))
     return banded.select(
         "*",
-        F.when((lo_bb > lo_kc) & (up_bb < up_kc), F.lit(SQZ_ON))
-        .when((lo_bb < lo_kc) & (up_bb > up_kc), F.lit(SQZ_OFF))
-        .otherwise(F.lit(NO_SQZ)).alias("raw_squeeze"),
+        squeeze_state(F.lit(p.bb_mult)).alias("raw_squeeze"),
         round_half_away(fitted, 2).cast("decimal(10,2)").alias("momentum"),
     )
 
 
+def squeeze_state(bb_mult: Column) -> Column:
+    """State of a row of ``rolling_bands`` for a Bollinger width, which may differ from
+    the one its bands were made with."""
+    middle, reach = F.col("sma_c") * 100, F.round(bb_mult * 100).cast("long") * F.col("sd_c")
+    lower, upper = F.col("lower_kc_u"), F.col("upper_kc_u")
+    return (F.when((middle - reach > lower) & (middle + reach < upper), F.lit(SQZ_ON))
+            .when((middle - reach < lower) & (middle + reach > upper), F.lit(SQZ_OFF)).otherwise(F.lit(NO_SQZ)))
+
+
 def band_decimal(units: Column) -> Column:
     """A band in ten-thousandths as decimal(12,2), halves away from zero."""
     return F.round(units.cast("decimal(18,0)") / F.lit(10_000), 2).cast("decimal(12,2)")
@@ -125,9 +131,13 @@ def squeeze_frame(clean: DataFrame, instruments: DataFrame,
     """Indicator rows of every clean bar of a symbol with settings, before any
     batch is dropped: state after the session override, previous state,
     momentum, run length of the squeeze, batch number and settings."""
+    return frame_of_states(rolling_bands(clean, p, layout), instruments)
+
+
+def frame_of_states(rolled: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The squeeze frame from rows of ``rolling_bands``, look-back rows included."""
     settings = instruments.select("symbol", "asset_class", "batch_size", "session_close_override",
                                   "positive_momentum_side", "momentum_grid_step")
-    rolled = rolling_bands(clean, p, layout)
     with_settings = rolled.join(settings, "symbol")
     squeeze = (F.when(F.col("session_close_override") & in_session_edges(F.col("ts")), F.lit(SQZ_OFF))
                .otherwise(F.col("raw_squeeze")))

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import (backtest, cleaning, features, grid, indicator, options, reports, series,
+from barwise.operators import (backtest, cleaning, features, grid, indicator, options, positions, reports, series,
                                smoothing, thresholds, walkforward)
-from barwise.plans import jobs
+from barwise.plans import jobs, strategy
 from barwise.session import apply_conf, materialize, new_job_folder
+from barwise.plans.table_store import Built, publish
 from barwise.sources import read_table
+from barwise.sources.tables import MACRO_SERIES
 
 # Result keys of the queries (unique column sets of their output).
 KEYS: dict[str, list[str]] = {
@@ -77,6 +79,15 @@ KEYS: dict[str, list[str]] = {
     "kalman_regime_signal": ["date_index"],
     "kde_weights": ["symbol", "day"],
     "kalman_kde_weights": ["date_index"],
+    "threshold_change_performance": ["symbol", "start_row"],
+    "walk_forward_symbol_report": ["symbol"],
+    "open_position_sheet": ["symbol"],
+    "indicator_settings_study": ["symbol", "length", "bb_mult"],
+    "feature_return_correlation": ["symbol", "feature"],
+    "regime_training_table": ["day"],
+    "option_table": ["symbol", "ts"],
+    "strategy_tables_build": ["table_name"],
+    "stored_backtest_repair": ["symbol", "row_index"],
     "incremental_backtest_append": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold"],
     "pending_batches": ["symbol", "row_index"],
     "bar_restatement_upsert": ["symbol", "ts"],
@@ -515,10 +526,131 @@ def kde_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def kalman_kde_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The whole smoothing job per day: p-value change, regime, signed return and weight."""
-    regime = materialize(regime_frame(spark, folder))
-    joined = (regime.join(pvalue_log_diff(spark, folder).select("date_index", "pvalue_ar1"), "date_index")
-              .join(dominance_returns_join(spark, folder)
-                    .select(F.col("day").alias("date_index"), "log_return", "dominance"), "date_index"))
+    return smoothing_weights(pvalue_log_diff(spark, folder), dominance_returns_join(spark, folder))
+
+
+def smoothing_weights(changes: DataFrame, returns: DataFrame) -> DataFrame:
+    """Regime and density weight per day from p-value changes and daily returns."""
+    changes, returns = materialize(changes, "changes"), materialize(returns, "returns")
+    regime = smoothing.kalman_regime_signal(smoothing.kalman_forecast(changes), returns)
+    joined = (materialize(regime, "regime").join(changes.select("date_index", "pvalue_ar1"), "date_index")
+              .join(returns.select(F.col("day").alias("date_index"), "log_return", "dominance"), "date_index"))
     weighed = smoothing.rolling_density_weights(joined, [], "date_index", "adj_log_return")
     return weighed.select("date_index", "log_return", "pvalue_ar1", "dominance", "lead_log_return",
                           F.col("scaled").alias("kalman_filter"), "indicator", "adj_log_return", "weight")
+
+
+def strategy_frame(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> strategy.Strategy:
+    """The strategy of every symbol of ``clean``, by default all clean bars."""
+    clean = materialize(clean_frame(spark, folder), "clean") if clean is None else clean
+    instruments = _read(spark, folder, "instruments")
+    return strategy.build_strategy(indicator.squeeze_frame(clean, instruments), instruments)
+
+
+def threshold_change_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """How each newly chosen pair of thresholds traded on the following batch, stored as a table."""
+    return materialize(strategy.performance(strategy_frame(spark, folder)), "threshold-change-performance")
+
+
+def walk_forward_symbol_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward return of each symbol against the best cells in sample."""
+    return strategy.report(strategy_frame(spark, folder))
+
+
+def open_position_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Present position of each symbol with its entry and unrealised return."""
+    return strategy.present_positions(strategy_frame(spark, folder))
+
+
+def indicator_settings_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Return that each window length and band width keeps out of sample."""
+    clean = materialize(clean_frame(spark, folder), "clean")
+    return strategy.settings_study(clean, _read(spark, folder, "instruments"))
+
+
+def feature_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of daily macro, dominance and breadth features with next-day returns."""
+    macro = features.long_features(macro_forward_fill(spark, folder), "date", MACRO_SERIES)
+    market = features.long_features(_read(spark, folder, "dominance_daily"), "date", ("dominance", "market_cap"))
+    breadth = features.daily_breadth(_read(spark, folder, "breadth_quotes")).select("day", "feature", "value")
+    return features.feature_return_correlation(daily_frame(spark, folder), macro.union(market).union(breadth))
+
+
+# Columns of the return model's training table, in order.
+TRAINING_COLUMNS = ("day", "strategy_return", "quote_per_trade", "taker_ratio", "kyle_lambda", "fed_funds_rate",
+                    "ten_year_inflation_rate", "dominance", "predicted_sigma", "pvalue_ar1", "scaled", "indicator",
+                    "lead_return", "adj_return")
+
+
+def training_frame(spark: SparkSession, folder: str, clean: DataFrame, traded: DataFrame) -> DataFrame:
+    """Training rows from clean bars and traded bars of the hot instrument."""
+    day = F.to_date("ts").alias("day")
+    bars = clean.where(F.col("symbol") == features.HOT_SYMBOL)
+    daily = materialize(features.daily_ohlc_rollup(bars), "daily")
+    trades = positions.labelled_trades(traded.where(F.col("symbol") == features.HOT_SYMBOL)).groupBy(day).agg(
+        F.coalesce(F.sum("log_return"), F.lit(0.0)).alias("strategy_return"))
+    per_trade = bars.groupBy(day).agg(F.avg(F.col("quote_volume") / F.col("trades")).alias("quote_per_trade"))
+    fits = garch_next_estimates(spark, folder).select(F.col("date_index").alias("day"), "pvalue_ar1")
+    macro = macro_forward_fill(spark, folder).select(F.col("date").alias("day"), "fed_funds_rate", "ten_year_inflation_rate")
+    days = features.dominance_returns_join(daily, _read(spark, folder, "dominance_daily"), _read(spark, folder, "garch_sigma"))
+    for side in (trades, fits, macro, features.daily_liquidity(daily).drop("symbol"), per_trade):
+        days = days.join(side, "day")
+    return smoothing.regime_training_table(materialize(days, "training-days")).select(*TRAINING_COLUMNS)
+
+
+def regime_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily training rows of the return model, stored as a table once days are unique."""
+    clean = materialize(clean_frame(spark, folder).where(F.col("symbol") == features.HOT_SYMBOL), "clean")
+    table = materialize(training_frame(spark, folder, clean, strategy_frame(spark, folder, clean).traded), "training")
+    jobs.require_unique(table, ["day"], "training table")
+    return table
+
+
+def option_frame(spark: SparkSession, folder: str, clean: DataFrame) -> DataFrame:
+    strikes = options.daily_strike_rate(clean, macro_forward_fill(spark, folder))
+    return options.option_table(clean, repaired_iv(spark, folder), strikes)
+
+
+def option_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Price and volatility bars, strike, rate, maturity, prices and greeks, stored by symbol."""
+    out = new_job_folder(spark, "option_table")
+    return jobs.write_table(option_frame(spark, folder, clean_frame(spark, folder)), out, ["symbol"], ["ts"])
+
+
+def build_tables(spark: SparkSession, folder: str, place: str) -> list[Built]:
+    """Build all tables of the project from the raw ones and publish them at ``place``,
+    each after a check of its keys and each from the stored ones before it."""
+    built: list[Built] = []
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        built.append(publish(df, place, name, KEYS[name]))
+        return built[-1].rows
+
+    clean = store("clean_bars", clean_frame(spark, folder))
+    steps = strategy_frame(spark, folder, clean)
+    store("squeeze_indicator_table", indicator.squeeze_indicator_table(steps.bars))
+    summary = store("batch_backtest_summary", steps.summary)
+    store("strategy_centroid_sweep", centroids_frame(spark, folder, summary).drop("members"))
+    store("threshold_change_performance", strategy.performance(steps))
+    store("option_table", option_frame(spark, folder, clean))
+    macro = store("macro_forward_fill", macro_forward_fill(spark, folder))
+    fits = store("garch_next_estimates", garch_next_estimates(spark, folder))
+    store("breadth_feature_panel", series.breadth_feature_panel(spark, _read(spark, folder, "breadth_quotes")))
+    store("regime_training_table", training_frame(spark, folder, clean, steps.traded))
+    trades = materialize(walkforward.walk_forward_trades(steps.rows, steps.selection), "trades")
+    performance = store("daily_strategy_performance", walkforward.daily_performance(trades))
+    daily, sigma = materialize(features.daily_ohlc_rollup(clean), "daily"), _read(spark, folder, "garch_sigma")
+    dominance = _read(spark, folder, "dominance_daily")
+    store("feature_matrix_daily", features.feature_matrix_daily(
+        daily, features.daily_liquidity(daily), fits, dominance, macro, performance, sigma))
+    returns = features.dominance_returns_join(daily, dominance, sigma)
+    store("kalman_kde_weights", smoothing_weights(pvalue_log_diff(spark, folder), returns))
+    return built
+
+
+def strategy_tables_build(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
+    """One row for each of the ten main tables built: rows, repeated keys and whether it
+    was published. Tables go to ``place``, by default a new folder of the session's own."""
+    built = build_tables(spark, folder, place or new_job_folder(spark, "tables"))
+    return spark.createDataFrame([tuple(b[1:]) for b in built[:10]],
+                                 "table_name string, row_count long, repeated_keys long, published boolean")

@@ -1,10 +1,14 @@
 """Incremental backtest load: append summaries of batches not yet stored.
 
 The target table is partitioned by symbol and batch number. Each run reads the
-per-symbol watermark (largest stored batch), computes only newer batches and
-writes them with dynamic partition overwrite: stored batches are never
-rewritten, and a run that stopped half-way is simply repeated (its batches
-are overwritten, not duplicated).
+per-symbol watermark (largest stored batch) and computes only newer batches. Its rows
+are stored aside and entered in a journal before the first partition of the target is
+written. A run that stops half-way leaves an open entry, and the next run writes all its
+rows again before it reads any watermark, so no batch is lost or doubled.
+
+A repair compares stored batches with current ones by content and writes only those that
+differ. A batch that is gone leaves a row without cells in its partition, which
+``stored_summaries`` leaves out.
 """
 
 from __future__ import annotations
@@ -13,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.operators import backtest
 from barwise.plans.storage import create_empty, read_if_exists
-from barwise.session import materialize
+from barwise.session import materialize, new_job_folder
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -27,6 +32,8 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("finish_timestamp", T.TimestampNTZType()),
 ])
 PARTITIONS = ["symbol", "row_index"]
+CELL = [*PARTITIONS, "squeeze_threshold", "momentum_threshold"]
+_JOURNAL = T.StructType([T.StructField("rows", T.StringType()), T.StructField("published", T.BooleanType())])
 
 
 def watermarks(target: DataFrame) -> DataFrame:
@@ -47,28 +54,110 @@ def pending_batches(batches: DataFrame, target: DataFrame | None) -> DataFrame:
     return joined.where(F.col("row_index") > F.col("watermark")).select("symbol", "row_index", "watermark")
 
 
+def stored_summaries(spark: SparkSession, target_path: str) -> DataFrame:
+    """The summaries stored at ``target_path``; the table is created empty on first use."""
+    found = read_if_exists(spark, target_path, SUMMARY_SCHEMA)
+    if found is None:
+        create_empty(spark, target_path, SUMMARY_SCHEMA, PARTITIONS)
+        found = spark.read.schema(SUMMARY_SCHEMA).parquet(target_path)
+    return found.where("squeeze_threshold is not null")
+
+
+def open_runs(spark: SparkSession, target_path: str) -> list[str]:
+    """Folders with the rows of runs that began to write the target and didn't end."""
+    entries = read_if_exists(spark, _journal(target_path), _JOURNAL)
+    if entries is None:
+        return []
+    left = entries.groupBy("rows").agg(F.max("published").alias("published")).where("not published")
+    return [row["rows"] for row in left.collect()]
+
+
+def begin_run(rows: DataFrame, target_path: str) -> str:
+    """Store the rows of a run and enter them in the target's journal."""
+    folder = new_job_folder(rows.sparkSession, "append")
+    rows.write.parquet(folder)
+    _enter(rows.sparkSession, target_path, folder, False)
+    return folder
+
+
+def finish_run(spark: SparkSession, target_path: str, folder: str) -> None:
+    """Write all partitions of a run to the target and close its entry."""
+    (spark.read.schema(SUMMARY_SCHEMA).parquet(folder).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(target_path))
+    _enter(spark, target_path, folder, True)
+
+
+def _journal(target_path: str) -> str:
+    return target_path.rstrip("/") + "-journal"
+
+
+def _enter(spark: SparkSession, target_path: str, folder: str, published: bool) -> None:
+    entry = spark.createDataFrame([(folder, published)], _JOURNAL)
+    entry.coalesce(1).write.mode("append").parquet(_journal(target_path))
+
+
+def _typed(summary: DataFrame) -> DataFrame:
+    return summary.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA.fields])
+
+
+def resume(spark: SparkSession, target_path: str) -> DataFrame:
+    """Finish runs that stopped and return the stored summaries."""
+    for folder in open_runs(spark, target_path):
+        finish_run(spark, target_path, folder)
+    return stored_summaries(spark, target_path)
+
+
 def append_new_batches(spark: SparkSession, summary: DataFrame, target_path: str,
                        full_refresh: bool = False) -> dict[str, int]:
     """Add to the table at ``target_path`` the summaries of batches above each
     symbol's watermark. Creates the table empty on first use; ``full_refresh``
     rebuilds it from ``summary``. Returns the number of rows written."""
-    rows = summary.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA.fields])
+    stored = resume(spark, target_path)
     if full_refresh:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*PARTITIONS).parquet(target_path))
-        return {"written": spark.read.parquet(target_path).count()}
-    target = read_if_exists(spark, target_path, SUMMARY_SCHEMA)
-    if target is None:
-        create_empty(spark, target_path, SUMMARY_SCHEMA, PARTITIONS)
-        target = spark.read.schema(SUMMARY_SCHEMA).parquet(target_path)
-    marks = watermarks(target)
-    new = (rows.join(marks, "symbol", "left")
-           .where(F.col("row_index") > F.coalesce(F.col("watermark"), F.lit(0)))
-           .drop("watermark"))
-    # Cut the lineage from the target before writing into it.
-    new = materialize(new)
-    written = new.count()
-    if written:
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_typed(summary).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*PARTITIONS).parquet(target_path))
-    return {"written": written}
+        return {"written": stored_summaries(spark, target_path).count()}
+    new = _typed(above_watermark(summary, stored))
+    folder = begin_run(new, target_path)
+    finish_run(spark, target_path, folder)
+    return {"written": spark.read.schema(SUMMARY_SCHEMA).parquet(folder).count()}
+
+
+def above_watermark(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of batches after the last one stored of their symbol."""
+    joined = rows.join(watermarks(stored), "symbol", "left")
+    return joined.where(F.col("row_index") > F.coalesce(F.col("watermark"), F.lit(0))).drop("watermark")
+
+
+def append_backtest(spark: SparkSession, indicator_rows: DataFrame, cells: DataFrame, target_path: str) -> dict[str, int]:
+    """Backtest the batches not stored yet, and no others, and add their summaries."""
+    pending = materialize(above_watermark(indicator_rows, resume(spark, target_path)), "pending")
+    returns = backtest.trade_returns(backtest.signal_events(pending, cells))
+    return append_new_batches(spark, backtest.batch_backtest_summary(returns, pending), target_path)
+
+
+def repair_batches(spark: SparkSession, current: DataFrame, target_path: str, tolerance: float = 1e-9) -> DataFrame:
+    """Make the stored summaries equal ``current`` and tell what was done to each batch:
+    ``action`` (added, removed, rewritten or kept), ``stored_cells`` and ``current_cells``.
+
+    Returns may differ by ``tolerance`` before a batch counts as changed. Batches that
+    are kept aren't written.
+    """
+    current = materialize(_typed(current), "current")
+    values = [f.name for f in SUMMARY_SCHEMA.fields if f.name not in CELL]
+    old, new = (side.select(*CELL, F.struct(*values).alias(name)) for side, name in (
+        (resume(spark, target_path), "old"), (current, "new")))
+    equal = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in values if c != "cumulative_return"]
+    near = F.abs(F.col("old.cumulative_return") - F.col("new.cumulative_return")) <= tolerance
+    same = F.coalesce(equal[0] & equal[1] & equal[2] & near, F.lit(False))
+    cells = old.join(new, CELL, "full").groupBy(*PARTITIONS).agg(
+        F.count("old").alias("stored_cells"), F.count("new").alias("current_cells"), F.every(same).alias("_same"))
+    actions = materialize(cells.select(*PARTITIONS, F.when(F.col("stored_cells") == 0, "added").when(
+        F.col("current_cells") == 0, "removed").when(F.col("_same"), "kept").otherwise("rewritten").alias("action"),
+        "stored_cells", "current_cells"), "actions")
+    changed = current.join(actions.where("action in ('added', 'rewritten')"), PARTITIONS, "left_semi")
+    gone = actions.where("action = 'removed'").select(*PARTITIONS, *[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in SUMMARY_SCHEMA.fields if f.name not in PARTITIONS])
+    if not actions.where("action != 'kept'").isEmpty():
+        finish_run(spark, target_path, begin_run(_typed(changed.unionByName(gone)), target_path))
+    return actions
