@@ -100,7 +100,8 @@ def trace(back: list[np.ndarray], last: int) -> list[int]:
 
 
 def fit(turns: DataFrame) -> Model:
-    """Count marked first speakers, speaker changes and line looks over all turns.
+    """Count marked first speakers, speaker changes and line looks over all turns, first
+    speakers and changes once for repeated turns.
     What comes to the driver is one small table of fixed size."""
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         looks = np.zeros((len(ROLES), _LOOKS), np.int64)
@@ -118,7 +119,7 @@ def fit(turns: DataFrame) -> Model:
     for r in turns.select("role", "text").mapInArrow(count, "role long, look long, n long").groupBy("role", "look").agg(F.sum("n").alias("n")).collect():
         look[r.role, r.look] = r.n
     names = F.create_map(*[F.lit(x) for pair in _NAMES.items() for x in pair])
-    said = turns.select("conv_id", "turn", names[F.lower(F.trim("role"))].alias("speaker")).where("speaker is not null")
+    said = turns.select("conv_id", "turn", names[F.lower(F.trim("role"))].alias("speaker")).where("speaker is not null").distinct()
     after = said.select("conv_id", (F.col("turn") - 1).alias("turn"), F.col("speaker").alias("next"))
     pairs = said.join(after, ["conv_id", "turn"]).groupBy("speaker", "next").agg(F.count("*").alias("n")).collect()
     turn = np.zeros((len(ROLES), len(ROLES)))

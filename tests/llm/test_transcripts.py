@@ -52,3 +52,11 @@ def test_words_that_look_like_markers_stay(spark):
 
 def test_empty_table(spark):
     assert transcripts.format_turns(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_turn_stored_very_often_counts_once(spark):
+    from barwise.llm import transcripts
+    rows = spark.range(100_000).selectExpr("1L conv_id", "id % 2 turn", "if(id % 2 = 0, 'user', 'assistant') role", "'Hi' text")
+    model = transcripts.fit(rows)
+    once = transcripts.fit(rows.distinct())
+    assert (model.turn == once.turn).all() and (model.first == once.first).all()
