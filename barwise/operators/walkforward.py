@@ -62,8 +62,7 @@ def walk_forward_trades(indicator_rows: DataFrame, selection: DataFrame) -> Data
     mom = F.col("momentum").cast("double")
     t, sq_t = F.col("momentum_threshold_centroid"), F.col("squeeze_threshold_centroid")
     starts = (sq == SQZ_ON) & prev.isin(SQZ_OFF, NO_SQZ) & (mom != 0) & (F.abs(mom) <= t)
-    exits = (((sq != SQZ_ON) & (prev == SQZ_ON) & (F.col("cumulative_sqz_on") <= sq_t))
-             | ((sq == SQZ_ON) & (prev == SQZ_ON) & (F.col("cumulative_sqz_on") == sq_t)))
+    exits = (prev == SQZ_ON) & ((sq != SQZ_ON) | (F.col("cumulative_sqz_on") == sq_t))
     status = (F.when(starts, _entry_label(mom, F.col("positive_momentum_side") == "short"))
               .when(exits, F.lit(EXIT)))
     events = bars.withColumn("status_point", status).where(F.col("status_point").isNotNull())

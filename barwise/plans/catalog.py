@@ -1,7 +1,7 @@
 """Named queries: each is a function of (spark, folder) returning a DataFrame.
 
-``folder`` holds the input tables as ``<name>.parquet``. Queries are lazy;
-nothing runs until the caller acts on the result.
+``folder`` holds the input tables as ``<name>.parquet``. Queries that need a step more
+than once store it when they are called; the rest runs when the caller acts on the result.
 """
 
 from __future__ import annotations
@@ -490,9 +490,10 @@ def option_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def option_greeks(spark: SparkSession, folder: str) -> DataFrame:
     """Finite-difference greeks of the call along each symbol's priced bars,
-    written as the option table (partitioned by symbol)."""
+    written with all prices as the option table (partitioned by symbol)."""
     out = new_job_folder(spark, "options")
-    return jobs.option_table_job(option_prices(spark, folder), out)
+    return jobs.option_table_job(option_prices(spark, folder), out).select(
+        "symbol", "ts", "call_close_price", "delta", "theta", "vega")
 
 
 def pvalue_log_diff(spark: SparkSession, folder: str) -> DataFrame:

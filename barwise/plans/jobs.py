@@ -72,16 +72,19 @@ class CleanRun:
 
 def clean_bar_job(spark: SparkSession, folder: str, out: str) -> CleanRun:
     """Clean the raw deliveries of ``folder``: write the clean bar table
-    (partitioned by symbol) to ``out``/bars and the quarantined deliveries with
-    their reason to ``out``/quarantine; fail when the stored table repeats a
-    (symbol, ts); report rows read, repeated, superseded, quarantined, kept."""
+    (partitioned by symbol) to ``out``/bars, the invalid bars that left it with their
+    reason to ``out``/quarantine, and the rows read, repeated, superseded, quarantined
+    and kept to ``out``/counts; fail when the stored table repeats a (symbol, ts)."""
     apply_conf(spark)
     raw = read_table(spark, folder, "price_bars")
     latest = write_table(cleaning.latest_deliveries(raw), f"{out}/latest")
     bars = write_table(cleaning.keep_valid(latest), f"{out}/bars", ["symbol"], ["ts"])
-    quarantine = write_table(cleaning.bar_quarantine(raw), f"{out}/quarantine")
+    invalid = latest.where(cleaning.invalid_price()).select("bar_id", "symbol", "ts", "feed", cleaning.quarantine_reason().alias("reason"))
+    quarantine = write_table(invalid, f"{out}/quarantine")
     require_unique(bars, ["symbol", "ts"], "clean bar table")
-    return CleanRun(bars, quarantine, cleaning.run_counts(raw, latest, bars))
+    counts = cleaning.run_counts(raw, latest, bars)
+    write_table(spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} long" for name in counts)), f"{out}/counts")
+    return CleanRun(bars, quarantine, counts)
 
 
 def require_valid_settings(spark: SparkSession, folder: str) -> None:
@@ -115,4 +118,4 @@ def breadth_panel_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 def option_table_job(priced: DataFrame, out: str) -> DataFrame:
     """Write the option table (prices and finite-difference greeks) partitioned by symbol."""
-    return write_table(options.option_greeks(priced), f"{out}/options", ["symbol"], ["ts"])
+    return write_table(options.with_greeks(priced), f"{out}/options", ["symbol"], ["ts"])

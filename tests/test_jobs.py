@@ -24,6 +24,9 @@ def test_clean_bar_job_counts_and_tables(spark, data_dir, scratch):
     assert c["kept"] == run.bars.count()
     assert c["quarantined"] + c["kept"] == raw.select("symbol", "ts").distinct().count()
     assert run.quarantine.where(F.col("reason").isNull()).count() == 0
+    assert run.quarantine.count() == c["quarantined"] > 0
+    assert run.quarantine.join(run.bars, ["symbol", "ts"]).count() == 0
+    assert spark.read.parquet(f"{scratch}/clean/counts").first().asDict() == c
 
 
 def test_indicator_job_writes_partitioned_table(spark, data_dir, scratch):
