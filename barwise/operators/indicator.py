@@ -56,6 +56,11 @@ def rolling_bands(bars: DataFrame, p: IndicatorParams = IndicatorParams(),
     """
     numbered = number_rows(bars.select("symbol", "ts", "open", "high", "low", "close"),
                            _KEYS, "ts", layout.block_seconds)
+    return bands_of_numbered(numbered, p, layout)
+
+
+def bands_of_numbered(numbered: DataFrame, p: IndicatorParams, layout: LayoutParams) -> DataFrame:
+    """``rolling_bands`` of bars that have their number ``n`` in the symbol's series."""
     seg = segment(numbered, "n", layout.segment_rows, p.halo)
     w = segment_window(_KEYS)
     close_m, high_m, low_m = _micro("close"), _micro("high"), _micro("low")
@@ -134,8 +139,26 @@ def squeeze_frame(clean: DataFrame, instruments: DataFrame,
     return frame_of_states(rolling_bands(clean, p, layout), instruments)
 
 
+def continued_frame(bars: DataFrame, starts: DataFrame, instruments: DataFrame,
+                    p: IndicatorParams = IndicatorParams(), layout: LayoutParams = LayoutParams()) -> DataFrame:
+    """The squeeze frame from a given day on, equal to those rows of a whole run.
+
+    ``starts`` has one row per symbol: ``resume`` (first day wanted), ``offset`` (bars
+    of the symbol that ``bars`` leaves out, all of them earlier) and ``open_run`` (number and
+    time of the bar that began the squeeze still on before ``resume``, else null).
+    ``bars`` must hold at least ``p.halo`` bars before that day, or all there are.
+    """
+    numbered = number_rows(bars.select("symbol", "ts", "open", "high", "low", "close"), _KEYS, "ts", layout.block_seconds)
+    placed = numbered.join(starts.select("symbol", "resume", "offset", "open_run"), "symbol").withColumns(
+        {"n": F.col("n") + F.col("offset"), TOTAL: F.col(TOTAL) + F.col("offset")})
+    rolled = bands_of_numbered(placed, p, layout)
+    return frame_of_states(rolled.withColumn(HALO, F.col(HALO) | (F.to_date("ts") < F.col("resume"))), instruments)
+
+
 def frame_of_states(rolled: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The squeeze frame from rows of ``rolling_bands``, look-back rows included."""
+    """The squeeze frame from rows of ``rolling_bands``, look-back rows included. A column
+    ``open_run`` names the start of a squeeze that was on before the symbol's first row."""
+    earlier = ["open_run"] if "open_run" in rolled.columns else []
     settings = instruments.select("symbol", "asset_class", "batch_size", "session_close_override",
                                   "positive_momentum_side", "momentum_grid_step")
     with_settings = rolled.join(settings, "symbol")
@@ -147,14 +170,14 @@ def frame_of_states(rolled: DataFrame, instruments: DataFrame) -> DataFrame:
     is_start = (F.col("squeeze") == SQZ_ON) & (prev.isNull() | (prev != SQZ_ON)) & ~F.col(HALO)
     marked = staged.select(
         "symbol", "ts", "n", TOTAL, SEG, HALO, "close", "squeeze", "momentum",
-        *settings.columns[1:], prev.alias("prev_squeeze"),
+        *settings.columns[1:], *earlier, prev.alias("prev_squeeze"),
         F.when(is_start, F.struct(F.col("n").alias("n"), F.col("ts").alias("ts"))).alias("_start"))
     local = marked.withColumn(
         "_local_start", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     # The carry reads these rows twice (rows and per-segment summary), so store
     # them once instead of repeating the rolling windows.
     carried = carry_in(materialize(drop_halo(local)), _KEYS, {"start": "_start"}, "max")
-    last_start = F.greatest(F.col("carry_start"), F.col("_local_start"))
+    last_start = F.greatest("carry_start", "_local_start", *earlier)
     on = F.col("squeeze") == SQZ_ON
     out = carried.select(
         "*",
@@ -166,7 +189,7 @@ def frame_of_states(rolled: DataFrame, instruments: DataFrame) -> DataFrame:
         (F.floor((F.col(TOTAL) - 1) / F.col("batch_size")) * F.col("batch_size")).cast("long")
         .alias("last_row_index"),
     )
-    return out.drop(SEG, HALO, "_start", "_local_start", "carry_start")
+    return out.drop(SEG, HALO, "_start", "_local_start", "carry_start", *earlier)
 
 
 def drops_last_batch(asset_class: Column) -> Column:

@@ -88,6 +88,7 @@ KEYS: dict[str, list[str]] = {
     "option_table": ["symbol", "ts"],
     "strategy_tables_build": ["table_name"],
     "stored_backtest_repair": ["symbol", "row_index"],
+    "indicator_table_update": ["symbol"],
     "incremental_backtest_append": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold"],
     "pending_batches": ["symbol", "row_index"],
     "bar_restatement_upsert": ["symbol", "ts"],

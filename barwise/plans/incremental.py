@@ -84,6 +84,11 @@ def finish_run(spark: SparkSession, target_path: str, folder: str) -> None:
     """Write all partitions of a run to the target and close its entry."""
     (spark.read.schema(SUMMARY_SCHEMA).parquet(folder).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(target_path))
+    close_run(spark, target_path, folder)
+
+
+def close_run(spark: SparkSession, target_path: str, folder: str) -> None:
+    """Enter in the target's journal that all of a run was written."""
     _enter(spark, target_path, folder, True)
 
 
