@@ -72,6 +72,24 @@ def threshold_change_performance(traded: DataFrame, selection: DataFrame) -> Dat
                        "number_of_positive_trades", "log_return", F.sum("log_return").over(so_far).alias("total_log_return"))
 
 
+def portfolio_curve(traded: DataFrame) -> DataFrame:
+    """Daily return of all symbols traded alike, its running product and the fall from its peak.
+
+    A trade counts wholly for the day of its exit; a symbol without one earned nothing that
+    day. Only the daily rows, as many as the calendar has days, are ordered in one task.
+    """
+    day = F.to_date("ts").alias("day")
+    closed = labelled_trades(traded).where("log_return is not null").select("symbol", day, "log_return")
+    bars = traded.select("symbol", day, F.lit(None).cast("double").alias("log_return"))
+    earned = bars.union(closed).groupBy("symbol", "day").agg(
+        F.count("log_return").alias("trades"), F.coalesce(F.sum("log_return"), F.lit(0.0)).alias("log_return"))
+    days = earned.groupBy("day").agg(F.count("*").alias("symbols"), F.sum("trades").alias("number_of_trades"),
+                                     F.avg(F.expm1("log_return")).alias("day_return"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    curve = days.withColumn("equity", F.exp(F.sum(F.log1p("day_return")).over(so_far)))
+    return curve.withColumn("drawdown", 1 - F.col("equity") / F.greatest(F.lit(1.0), F.max("equity").over(so_far)))
+
+
 def symbol_report(performance: DataFrame, selection: DataFrame, best_cells: DataFrame, batches: DataFrame) -> DataFrame:
     """Per symbol, the walk-forward return beside that of the best cells in sample.
 

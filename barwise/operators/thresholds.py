@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.params import SQUEEZE_THRESHOLDS, SWEEP_K, SWEEP_QUANTILES
+from barwise.session import materialize
 
 BATCH = ["symbol", "row_index"]
 # Tolerance of the comparisons against batch percentiles: values that equal a
@@ -154,7 +155,8 @@ def nearest_cells(zscores: DataFrame, grid: DataFrame, k_max: int = max(SWEEP_K)
                              "_mom_d", "mom_levels", "momentum_grid_step")
     tw = Window.partitionBy(*BATCH, "target_id")
     first = _candidates(targets, lattice, offsets.where(F.col("ring") == 1))
-    first = first.withColumn("_found", F.count(F.lit(1)).over(tw))
+    # Both the rows kept and the targets searched again come from this one search.
+    first = materialize(first.withColumn("_found", F.count(F.lit(1)).over(tw)), "first-ring")
     resolved = first.where(F.col("_found") >= k_max).drop("_found")
     done = resolved.select(*BATCH, "target_id").distinct()
     rest = targets.join(done, [*BATCH, "target_id"], "left_anti")

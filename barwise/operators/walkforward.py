@@ -47,8 +47,18 @@ def select_centroids(sweep: DataFrame, instruments: DataFrame,
         _log_change(mom, F.col("prev_momentum_threshold_centroid")).alias("momentum_log_change"))
 
 
+TRADE_COLUMNS = ("symbol", "start_row", "ts", "status_point", "squeeze_threshold_centroid",
+                 "momentum_threshold_centroid", "close_price", "log_return", "entry_ts")
+
+
 def walk_forward_trades(indicator_rows: DataFrame, selection: DataFrame) -> DataFrame:
-    """Events of every bar traded with the centroid picked on the batch before.
+    """``TRADE_COLUMNS`` of ``paired_events``."""
+    return paired_events(indicator_rows, selection).select(*TRADE_COLUMNS)
+
+
+def paired_events(indicator_rows: DataFrame, selection: DataFrame) -> DataFrame:
+    """Events of every bar traded with the centroid picked on the batch before, with
+    label, time and price of the entry that an exit closes.
 
     ``indicator_rows`` are backtest rows (with ``prev_squeeze`` of the whole
     symbol). Entries and exits follow the backtest rules with the picked
@@ -67,9 +77,8 @@ def walk_forward_trades(indicator_rows: DataFrame, selection: DataFrame) -> Data
               .when(exits, F.lit(EXIT)))
     events = bars.withColumn("status_point", status).where(F.col("status_point").isNotNull())
     events = events.select("symbol", "row_index", "ts", "status_point", "close_price",
-                           "squeeze_threshold_centroid", "momentum_threshold_centroid", "batch_size")
-    bucket = F.floor(F.col("row_index") / (F.col("batch_size") * F.lit(_BATCHES_PER_BUCKET)))
-    paired = neighbour_row(events, ["symbol"], "ts", bucket, ["status_point", "close_price", "ts"])
+                           "squeeze_threshold_centroid", "momentum_threshold_centroid")
+    paired = neighbour_row(events, ["symbol"], "ts", F.col("row_index"), ["status_point", "close_price", "ts"])
     is_exit = F.col("status_point") == EXIT
     ratio = F.log(F.col("close_price") / F.col("prev_close_price"))
     ret = (F.when(is_exit & (F.col("prev_status_point") == LONG_ENTRY), ratio)
@@ -77,7 +86,8 @@ def walk_forward_trades(indicator_rows: DataFrame, selection: DataFrame) -> Data
     return paired.select(
         "symbol", F.col("row_index").alias("start_row"), "ts", "status_point",
         "squeeze_threshold_centroid", "momentum_threshold_centroid", "close_price",
-        ret.alias("log_return"), F.when(ret.isNotNull(), F.col("prev_ts")).alias("entry_ts"))
+        ret.alias("log_return"), *[F.when(ret.isNotNull(), F.col(f"prev_{c}")).alias(name) for c, name in (
+            ("ts", "entry_ts"), ("status_point", "entry_point"), ("close_price", "entry_close"))])
 
 
 def daily_performance(trades: DataFrame) -> DataFrame:

@@ -89,6 +89,8 @@ KEYS: dict[str, list[str]] = {
     "strategy_tables_build": ["table_name"],
     "stored_backtest_repair": ["symbol", "row_index"],
     "indicator_table_update": ["symbol"],
+    "strategy_portfolio_curve": ["day"],
+    "option_trade_backtest": ["symbol", "ts"],
     "incremental_backtest_append": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold"],
     "pending_batches": ["symbol", "row_index"],
     "bar_restatement_upsert": ["symbol", "ts"],
@@ -246,7 +248,7 @@ def approx_batch_outcome_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_grid_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest cells in threshold space with a nonzero label, k in 1..2."""
-    return neighbours_frame(spark, folder)
+    return neighbours_frame(spark, folder, materialize(zscore_frame(spark, folder), "scores"))
 
 
 def outcome_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,12 +276,11 @@ def strategy_centroid_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def selection_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return walkforward.select_centroids(sweep_frame(spark, folder), _read(spark, folder, "instruments"))
+    return strategy_frame(spark, folder).selection
 
 
-def trades_frame(spark: SparkSession, folder: str, selection: DataFrame | None = None) -> DataFrame:
-    sel = selection if selection is not None else selection_frame(spark, folder)
-    return walkforward.walk_forward_trades(backtest_input(spark, folder), sel)
+def trades_frame(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> DataFrame:
+    return strategy_frame(spark, folder, clean).trades.select(*walkforward.TRADE_COLUMNS)
 
 
 def centroid_walk_forward_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,8 +300,8 @@ def daily_strategy_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def short_trade_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every bar with its walk-forward event, label and P&L."""
-    sel = materialize(selection_frame(spark, folder))
-    return walkforward.trade_matrix(backtest_input(spark, folder), trades_frame(spark, folder, sel), sel)
+    steps = strategy_frame(spark, folder)
+    return walkforward.trade_matrix(steps.rows, steps.trades, steps.selection)
 
 
 def best_cell_per_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,12 +432,13 @@ def macro_panel_on_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_matrix_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily feature matrix of the hot instrument."""
-    daily = materialize(daily_frame(spark, folder))
+    """Daily feature matrix of the hot instrument, from its own bars alone."""
+    clean = materialize(clean_frame(spark, folder).where(F.col("symbol") == features.HOT_SYMBOL), "clean")
+    daily = materialize(features.daily_ohlc_rollup(clean), "daily")
     return features.feature_matrix_daily(
         daily, features.daily_liquidity(daily), garch_next_estimates(spark, folder),
         _read(spark, folder, "dominance_daily"), macro_forward_fill(spark, folder),
-        daily_strategy_performance(spark, folder), _read(spark, folder, "garch_sigma"))
+        walkforward.daily_performance(trades_frame(spark, folder, clean)), _read(spark, folder, "garch_sigma"))
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -564,6 +566,18 @@ def open_position_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return strategy.present_positions(strategy_frame(spark, folder))
 
 
+def strategy_portfolio_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily equity and drawdown of the strategies of all symbols together."""
+    return positions.portfolio_curve(strategy_frame(spark, folder).traded)
+
+
+def option_trade_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward trades made with bought options, after premium and fees."""
+    clean = materialize(clean_frame(spark, folder), "clean")
+    strikes = options.daily_strike_rate(clean, macro_forward_fill(spark, folder))
+    return options.option_trades(strategy_frame(spark, folder, clean).trades, repaired_iv(spark, folder), strikes)
+
+
 def indicator_settings_study(spark: SparkSession, folder: str) -> DataFrame:
     """Return that each window length and band width keeps out of sample."""
     clean = materialize(clean_frame(spark, folder), "clean")
@@ -639,8 +653,7 @@ def build_tables(spark: SparkSession, folder: str, place: str) -> list[Built]:
     fits = store("garch_next_estimates", garch_next_estimates(spark, folder))
     store("breadth_feature_panel", series.breadth_feature_panel(spark, _read(spark, folder, "breadth_quotes")))
     store("regime_training_table", training_frame(spark, folder, clean, steps.traded))
-    trades = materialize(walkforward.walk_forward_trades(steps.rows, steps.selection), "trades")
-    performance = store("daily_strategy_performance", walkforward.daily_performance(trades))
+    performance = store("daily_strategy_performance", walkforward.daily_performance(steps.trades))
     daily, sigma = materialize(features.daily_ohlc_rollup(clean), "daily"), _read(spark, folder, "garch_sigma")
     dominance = _read(spark, folder, "dominance_daily")
     store("feature_matrix_daily", features.feature_matrix_daily(

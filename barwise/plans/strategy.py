@@ -6,8 +6,8 @@ that reports on the same strategy share it.
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,24 @@ from barwise.params import IndicatorParams, LayoutParams, WalkForwardPick
 from barwise.session import materialize
 
 
-class Strategy(NamedTuple):
+@dataclass(frozen=True)
+class Strategy:
     """Stored steps of one strategy."""
 
     bars: DataFrame  # indicator of every clean bar, the last batch included
     rows: DataFrame  # the indicator table with the settings a backtest needs
     summary: DataFrame  # backtest of every cell and batch
     selection: DataFrame  # thresholds that each batch hands to the next
-    traded: DataFrame  # bars traded by them
+
+    @cached_property
+    def traded(self) -> DataFrame:
+        """Bars traded by the selection, stored on first use."""
+        return materialize(positions.traded_bars(self.rows, self.selection), "traded")
+
+    @cached_property
+    def trades(self) -> DataFrame:
+        """Entries and exits by the selection, stored on first use."""
+        return materialize(walkforward.paired_events(self.rows, self.selection), "trades")
 
 
 def build_strategy(frame: DataFrame, instruments: DataFrame, pick: WalkForwardPick = WalkForwardPick()) -> Strategy:
@@ -41,7 +51,7 @@ def build_strategy(frame: DataFrame, instruments: DataFrame, pick: WalkForwardPi
     neighbours = thresholds.knn_grid_neighbours(labels, nearest, [pick.knn])
     centroids = thresholds.outcome_centroids(neighbours, scores, instruments.select("symbol", "momentum_grid_step"))
     selection = materialize(walkforward.select_centroids(centroids, instruments, pick), "selection")
-    return Strategy(bars, rows, summary, selection, materialize(positions.traded_bars(rows, selection), "traded"))
+    return Strategy(bars, rows, summary, selection)
 
 
 def performance(strategy: Strategy) -> DataFrame:
