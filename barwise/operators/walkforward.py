@@ -58,7 +58,7 @@ def walk_forward_trades(indicator_rows: DataFrame, selection: DataFrame) -> Data
 
 def paired_events(indicator_rows: DataFrame, selection: DataFrame) -> DataFrame:
     """Events of every bar traded with the centroid picked on the batch before, with
-    label, time and price of the entry that an exit closes.
+    label, time, price, momentum and thresholds of the entry that an exit closes.
 
     ``indicator_rows`` are backtest rows (with ``prev_squeeze`` of the whole
     symbol). Entries and exits follow the backtest rules with the picked
@@ -76,9 +76,12 @@ def paired_events(indicator_rows: DataFrame, selection: DataFrame) -> DataFrame:
     status = (F.when(starts, _entry_label(mom, F.col("positive_momentum_side") == "short"))
               .when(exits, F.lit(EXIT)))
     events = bars.withColumn("status_point", status).where(F.col("status_point").isNotNull())
-    events = events.select("symbol", "row_index", "ts", "status_point", "close_price",
+    events = events.select("symbol", "row_index", "ts", "status_point", "close_price", "momentum",
                            "squeeze_threshold_centroid", "momentum_threshold_centroid")
-    paired = neighbour_row(events, ["symbol"], "ts", F.col("row_index"), ["status_point", "close_price", "ts"])
+    entry = {"ts": "entry_ts", "status_point": "entry_point", "close_price": "entry_close", "momentum": "entry_momentum",
+             "squeeze_threshold_centroid": "entry_squeeze_threshold",
+             "momentum_threshold_centroid": "entry_momentum_threshold"}
+    paired = neighbour_row(events, ["symbol"], "ts", F.col("row_index"), list(entry))
     is_exit = F.col("status_point") == EXIT
     ratio = F.log(F.col("close_price") / F.col("prev_close_price"))
     ret = (F.when(is_exit & (F.col("prev_status_point") == LONG_ENTRY), ratio)
@@ -86,8 +89,7 @@ def paired_events(indicator_rows: DataFrame, selection: DataFrame) -> DataFrame:
     return paired.select(
         "symbol", F.col("row_index").alias("start_row"), "ts", "status_point",
         "squeeze_threshold_centroid", "momentum_threshold_centroid", "close_price",
-        ret.alias("log_return"), *[F.when(ret.isNotNull(), F.col(f"prev_{c}")).alias(name) for c, name in (
-            ("ts", "entry_ts"), ("status_point", "entry_point"), ("close_price", "entry_close"))])
+        ret.alias("log_return"), *[F.when(ret.isNotNull(), F.col(f"prev_{c}")).alias(name) for c, name in entry.items()])
 
 
 def daily_performance(trades: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import (backtest, cleaning, features, grid, indicator, options, positions, reports, series,
-                               smoothing, thresholds, walkforward)
+from barwise.operators import (backtest, cleaning, features, grid, indicator, options, positions, reports, scoring,
+                               series, smoothing, thresholds, volatility, walkforward)
 from barwise.plans import jobs, strategy
 from barwise.session import apply_conf, materialize, new_job_folder
 from barwise.plans.table_store import Built, publish
@@ -91,6 +91,8 @@ KEYS: dict[str, list[str]] = {
     "indicator_table_update": ["symbol"],
     "strategy_portfolio_curve": ["day"],
     "option_trade_backtest": ["symbol", "ts"],
+    "symbol_volatility_fits": ["symbol"],
+    "trade_outcome_scores": ["symbol", "ts"],
     "incremental_backtest_append": ["symbol", "row_index", "squeeze_threshold", "momentum_threshold"],
     "pending_batches": ["symbol", "row_index"],
     "bar_restatement_upsert": ["symbol", "ts"],
@@ -578,6 +580,17 @@ def option_trade_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return options.option_trades(strategy_frame(spark, folder, clean).trades, repaired_iv(spark, folder), strikes)
 
 
+def trade_outcome_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of every closed walk-forward trade to win, learnt from trades closed before its week."""
+    return scoring.trade_outcome_scores(strategy_frame(spark, folder).trades)
+
+
+def symbol_volatility_fits(spark: SparkSession, folder: str) -> DataFrame:
+    """Volatility model of each symbol's half-hour returns, stored as a table."""
+    fits = volatility.symbol_volatility_fits(resample_bars_30min(spark, folder))
+    return jobs.write_table(fits, new_job_folder(spark, "volatility_fits"))
+
+
 def indicator_settings_study(spark: SparkSession, folder: str) -> DataFrame:
     """Return that each window length and band width keeps out of sample."""
     clean = materialize(clean_frame(spark, folder), "clean")
