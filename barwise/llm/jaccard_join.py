@@ -46,7 +46,8 @@ _ROOM_SHINGLES = 1 << 16
 _ROOM_SIGNATURES = 512
 _HELD_SIGNATURES = 1 << 22
 _COLUMNS = 1024
-_PAIRS = 1 << 22
+# Numbers that a comparison of all texts in a task holds at a time.
+_PAIRS = 1 << 20
 
 
 class Scheme(NamedTuple):
@@ -360,48 +361,56 @@ def forest(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple
     if len(nodes) < 2:
         return []
     sizes = np.array([len(s) for s in sets])
-    both = shared_counts(sets)
-    linked = np.zeros(both.shape, bool)
-    for k, row in enumerate(both):
-        linked[k] = 100 * row.astype(np.int64) >= percent * (sizes[k] + sizes - row)
-    links, left = [], np.ones(len(sets), bool)
-    for k in range(len(sets)):
-        reached = np.array([k]) if left[k] else np.zeros(0, np.int64)
-        left[k] = False
-        while len(reached):
-            reached = np.flatnonzero(linked[reached].any(axis=0) & left)
-            left[reached] = False
-            links += [(nodes[i], nodes[k]) for i in reached]
-    return links
-
-
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two sets share (off the diagonal). Shingles of many sets
-    are counted by a matrix product, those of few by listing the pairs they make."""
+
+    def similar() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first, both in shared_counts(sets):
+            # The union of two sets has as many shingles as both together, less the shared ones.
+            together = sizes[first:first + len(both), None] + sizes
+            a, b = np.nonzero((100 + percent) * both.astype(np.int64) >= percent * together)
+            yield a[a + first < b] + first, b[a + first < b]
+
+    root = joined(len(nodes), similar())
+    return [(nodes[k], nodes[root[k]]) for k in np.flatnonzero(root != np.arange(len(root)))]
+
+
+def shared_counts(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """How many shingles each set shares with every other (off the diagonal), for a few sets
+    at a time: the place of the first and a row for each. Shingles of many sets are
+    counted by a matrix product, those of few by listing the pairs they make."""
     n = len(sets)
-    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    bounds = np.cumsum([0, *[len(s) for s in sets]])
+    owner = np.repeat(np.arange(n), np.diff(bounds))
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")
     owner, shingles = owner[order], shingles[order]
-    starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+    starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)])
     holders = np.diff(np.append(starts, len(owner)))
-    both = np.zeros((n, n), np.float32)
-    wide = 8 * holders > n
-    for count in np.unique(holders[~wide & (holders > 1)]).tolist():
-        own = starts[~wide & (holders == count)]
-        step = max(1, _PAIRS // count**2)
-        for k in range(0, len(own), step):
-            held = owner[own[k:k + step, None] + np.arange(count)]
-            np.add.at(both.reshape(-1), (held[:, :, None] * n + held[:, None, :]).ravel(), np.float32(1))
-    starts, holders = starts[wide & (holders > 1)], holders[wide & (holders > 1)]
-    for k in range(0, len(starts), _COLUMNS):
-        counts = holders[k:k + _COLUMNS]
-        column = np.repeat(np.arange(len(counts)), counts)
-        within = np.arange(len(column)) - np.repeat(np.cumsum(counts) - counts, counts)
-        holds = np.zeros((n, len(counts)), np.float32)
-        holds[owner[np.repeat(starts[k:k + _COLUMNS], counts) + within], column] = 1
-        both += holds @ holds.T
-    return both
+    # For each shingle of each set, in the order of sets: its number among the distinct ones.
+    kind = np.empty(len(order), np.int64)
+    kind[order] = np.repeat(np.arange(len(starts)), holders)
+    wide = (8 * holders > n) & (holders > 1)
+    wide_starts, wide_holders = starts[wide], holders[wide]
+    step = max(1, _PAIRS // n)
+    for first in range(0, n, step):
+        last = min(n, first + step)
+        both = np.zeros((last - first, n), np.float32)
+        own = kind[bounds[first]:bounds[last]]
+        row = np.repeat(np.arange(last - first), np.diff(bounds[first:last + 1]))
+        few = ~wide[own] & (holders[own] > 1)
+        own, row = own[few], row[few]
+        for count in np.unique(holders[own]).tolist():
+            same = np.flatnonzero(holders[own] == count)
+            for part in np.array_split(same, 1 + len(same) * count // _PAIRS):
+                held = owner[starts[own[part]][:, None] + np.arange(count)]
+                np.add.at(both.reshape(-1), (row[part, None] * n + held).ravel(), np.float32(1))
+        for k in range(0, len(wide_starts), _COLUMNS):
+            counts = wide_holders[k:k + _COLUMNS]
+            column = np.repeat(np.arange(len(counts)), counts)
+            within = np.arange(len(column)) - np.repeat(np.cumsum(counts) - counts, counts)
+            holds = np.zeros((n, len(counts)), np.float32)
+            holds[owner[np.repeat(wide_starts[k:k + _COLUMNS], counts) + within], column] = 1
+            both += holds[first:last] @ holds.T
+        yield first, both
 
 
 def _portions(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:

@@ -88,7 +88,7 @@ def test_empty_table(spark):
 def test_shared_counts_of_rare_and_frequent_shingles():
     rng = np.random.default_rng(3)
     sets = [np.unique(np.concatenate([rng.integers(0, 9, 5), rng.integers(0, 900, 60)]).astype(np.uint64)) for _ in range(90)]
-    counts = jaccard_join.shared_counts(sets)
+    counts = np.concatenate([rows for _, rows in jaccard_join.shared_counts(sets)])
     for a in range(90):
         for b in range(a):
             assert counts[a, b] == counts[b, a] == len(np.intersect1d(sets[a], sets[b]))
