@@ -81,8 +81,8 @@ def begin_run(rows: DataFrame, target_path: str) -> str:
 
 
 def finish_run(spark: SparkSession, target_path: str, folder: str) -> None:
-    """Write all partitions of a run to the target and close its entry."""
-    (spark.read.schema(SUMMARY_SCHEMA).parquet(folder).write.mode("overwrite")
+    """Write all partitions of a run to the target, one file each, and close its entry."""
+    (spark.read.schema(SUMMARY_SCHEMA).parquet(folder).repartition(*PARTITIONS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(target_path))
     close_run(spark, target_path, folder)
 

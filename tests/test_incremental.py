@@ -37,6 +37,14 @@ def test_a_stopped_run_is_finished_by_the_next(spark, scratch):
     assert incremental.open_runs(spark, path) == []
 
 
+def test_a_batch_is_written_to_one_file(spark, scratch):
+    path = f"{scratch}/backtest"
+    rows = summary(spark, [("A", 5), ("B", 5)]).repartition(4, "squeeze_threshold", "symbol")
+    folder = incremental.begin_run(rows, path)
+    incremental.finish_run(spark, path, folder)
+    assert len(files(spark, path)) == 2 and batches(spark, path) == [("A", 5)] * 2 + [("B", 5)] * 2
+
+
 def test_full_refresh_leaves_no_old_batch(spark, scratch):
     path = f"{scratch}/backtest"
     incremental.append_new_batches(spark, summary(spark, [("A", 5), ("B", 5)]), path)
