@@ -2,8 +2,8 @@
 
 Three tables lie at one place: the bars (see ``bar_store``), the indicator rows, and the
 state of every symbol at the end of each day: how many bars it had, a digest of them and the
-squeeze still on. Rows and bars are partitioned by symbol and day, so that a bar that comes
-late moves batch numbers but no row between partitions.
+squeeze still on. Rows are partitioned by symbol and day and bars by day, so that a bar that
+comes late moves batch numbers but no row between partitions.
 
 An update looks only at the days delivered. Where the digest of a day has changed, the symbol
 goes on from the state before that day, with just enough earlier bars for the rolling
