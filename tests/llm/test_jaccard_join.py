@@ -111,3 +111,16 @@ def test_signatures_are_shared_within_the_allowed_difference():
             b = a[np.array(sorted(rng.sample(range(size), size - drop)))]
             own, other = (set(np.concatenate(jaccard_join.signatures(s, percent)).tolist()) for s in (a, b))
             assert own & other, (size, percent)
+
+
+def test_sketches_of_a_large_family_go_to_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 1000)
+    sent = []
+    dealt = jaccard_join.dealt
+    monkeypatch.setattr(jaccard_join, "dealt", lambda *a: sent.append(dealt(*a)) or sent[-1])
+    members = spark.range(900).selectExpr("id AS node", "10L AS n_shingles", "array(0L) AS bands", "array(unhex(repeat('00', 16))) AS sketches")
+    families = spark.range(900).selectExpr("id AS node", "0L AS component")
+    links = jaccard_join.close_in_families(members, families, 1, 80)
+    assert links.select("a").distinct().count() == 899
+    # 130 blocks of the weight BLOCK would send each sketch 129 times.
+    assert sent[0].count() <= 900 * 12
