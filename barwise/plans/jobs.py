@@ -46,6 +46,13 @@ def write_table(df: DataFrame, path: str, partitions: Sequence[str] = (),
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_batches(df: DataFrame, path: str) -> DataFrame:
+    """``write_table`` partitioned by (symbol, row_index). The size of a batch is bounded, so
+    each is written whole by one task, and rows need not be computed twice to find ranges."""
+    partitions = ["symbol", "row_index"]
+    return write_table(df.repartition(*partitions), path, partitions)
+
+
 def require_unique(df: DataFrame, keys: Sequence[str], what: str, shown: int = 10) -> None:
     """Fail when two rows of ``df`` share ``keys``."""
     repeated = df.groupBy(*keys).count().where(F.col("count") > 1)
@@ -103,8 +110,7 @@ def indicator_job(spark: SparkSession, folder: str, out: str, clean: DataFrame |
     if clean is None:
         clean = clean_bar_job(spark, folder, f"{out}/clean").bars
     frame = indicator.squeeze_frame(clean, read_table(spark, folder, "instruments"))
-    table = write_table(indicator.squeeze_indicator_table(frame), f"{out}/indicator",
-                        ["symbol", "row_index"], ["ts"])
+    table = write_batches(indicator.squeeze_indicator_table(frame), f"{out}/indicator")
     require_unique(table, ["symbol", "ts"], "indicator table")
     return table
 

@@ -58,3 +58,10 @@ def test_require_unique_fails_on_repeats(spark):
     with pytest.raises(jobs.DataCheckError):
         jobs.require_unique(df, ["symbol", "n"], "made-up table")
     jobs.require_unique(df.dropDuplicates(), ["symbol", "n"], "made-up table")
+
+
+def test_the_indicator_stores_only_the_columns_it_reads(spark, data_dir, monkeypatch):
+    stored, materialize = [], catalog.materialize
+    monkeypatch.setattr(catalog, "materialize", lambda df, *name: stored.append(df.columns) or materialize(df, *name))
+    catalog.squeeze_indicator_table(spark, f"{data_dir}/sf0.001")
+    assert stored == [["symbol", "ts", "open", "high", "low", "close"]]
