@@ -2,12 +2,12 @@
 
 Three tables lie at one place: the bars (see ``bar_store``), the indicator rows, and the
 state of every symbol at the end of each day: how many bars it had, a digest of them and the
-squeeze still on. Rows are partitioned by symbol and day and bars by day, so that a bar that
-comes late moves batch numbers but no row between partitions.
+squeeze still on. Rows are partitioned by symbol and bars by day, so that files don't grow
+with symbols times days.
 
 An update looks only at the days delivered. Where the digest of a day has changed, the symbol
 goes on from the state before that day, with just enough earlier bars for the rolling
-windows. Other symbols are neither computed nor written. The days of a delivery enter a journal
+windows, and its earlier rows are copied. Other symbols are neither computed nor written. The days of a delivery enter a journal
 first, so an update that stops half-way is finished by the next one.
 
 The settings of a symbol must stay the same; after a change, start at a new place.
@@ -29,7 +29,7 @@ from barwise.session import materialize
 DAY = ["symbol", "day"]
 VALUES = ["close_price", "squeeze", "momentum", "cumulative_sqz_on", "row_index"]
 _ROWS = ("ts timestamp_ntz, close_price double, squeeze string, momentum decimal(10,2), cumulative_sqz_on long, "
-         "row_index long, n long, symbol string, day date")
+         "row_index long, n long, day date, symbol string")
 _STATE = "day date, bars long, digest long, open_run struct<n: long, ts: timestamp_ntz>, symbol string"
 
 
@@ -40,10 +40,11 @@ def _open(spark: SparkSession, path: str, schema: str, partitions: list[str]) ->
     return spark.read.schema(kind).parquet(path)
 
 
-def _replace(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Write the partitions that ``df`` has rows of, one file each."""
-    (df.repartition(*partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+def _replace(df: DataFrame, path: str) -> None:
+    """Write the symbols that ``df`` has rows of. A task writes a stretch of few symbols,
+    and one with very many rows is spread over tasks."""
+    (df.repartitionByRange("symbol", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("symbol").parquet(path))
 
 
 def _row_limits(state: DataFrame, instruments: DataFrame, name: str) -> DataFrame:
@@ -57,7 +58,7 @@ def _row_limits(state: DataFrame, instruments: DataFrame, name: str) -> DataFram
 
 def stored_indicator(spark: SparkSession, place: str, instruments: DataFrame) -> DataFrame:
     """The indicator table at ``place``, with the columns of ``indicator.squeeze_indicator_table``."""
-    rows = _open(spark, f"{place}/indicator", _ROWS, DAY).where("ts is not null")
+    rows = _open(spark, f"{place}/indicator", _ROWS, ["symbol"]).where("ts is not null")
     limits = _row_limits(_open(spark, f"{place}/days", _STATE, ["symbol"]), instruments, "shown")
     return rows.join(limits, "symbol").where("n <= shown").select("symbol", "ts", *VALUES)
 
@@ -117,7 +118,7 @@ def update_indicator(spark: SparkSession, place: str, deliveries: DataFrame, ins
     Deliveries may come in any order and repeatedly. An empty place starts a new table.
     """
     table, days = f"{place}/indicator", f"{place}/days"
-    stored = _open(spark, table, _ROWS, DAY).where("ts is not null")
+    stored = _open(spark, table, _ROWS, ["symbol"]).where("ts is not null")
     state = materialize(_open(spark, days, _STATE, ["symbol"]), "days")
     delivered = deliveries.where("symbol is not null and ts is not null").select("symbol", F.to_date("ts").alias("day"))
     incremental.begin_run(delivered.distinct(), table)
@@ -155,11 +156,13 @@ def update_indicator(spark: SparkSession, place: str, deliveries: DataFrame, ins
         "shown > 0 or shown_before > 0").select("symbol", "added", "removed", "changed",
                                                 (F.col("kept") + F.col("same")).alias("kept"), "first_change"), "report")
 
-    # A day that lost all its bars keeps one row without a time, which readers leave out.
-    gone = later.where("bars = 0").select(*[
-        F.col(c) if c in DAY else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in stored.columns])
-    _replace(rows.select(stored.columns).unionByName(gone), table, DAY)
-    _replace(new_state, days, ["symbol"])
+    # Each symbol gets one row without a time, which readers leave out, so that one that
+    # lost all its bars is replaced too.
+    earlier = stored.join(starts.select("symbol", "before"), "symbol").where("n <= before")
+    mark = starts.select("symbol", F.lit(None).cast("timestamp_ntz").alias("ts"))
+    _replace(earlier.select(stored.columns).unionByName(rows.select(stored.columns)).unionByName(
+        mark, allowMissingColumns=True), table)
+    _replace(new_state, days)
     for folder in runs:
         incremental.close_run(spark, table, folder)
     return report

@@ -98,3 +98,9 @@ def test_a_stopped_update_is_finished_by_the_next(spark, scratch, instruments, m
     indicator_store.update_indicator(spark, scratch, second, instruments, layout=LAYOUT)
     assert table(indicator_store.stored_indicator(spark, scratch, instruments)) == whole(first.union(second), instruments)
     assert incremental.open_runs(spark, f"{scratch}/indicator") == []
+
+
+def test_folders_do_not_grow_with_days(spark, scratch, instruments):
+    rows = deliveries(spark, "COIN", range(200)).union(deliveries(spark, "EQ", range(200)))
+    indicator_store.update_indicator(spark, scratch, rows, instruments, layout=LAYOUT)
+    assert len({f.rsplit("/", 1)[0] for f in files(spark, scratch)}) == 2
