@@ -45,6 +45,29 @@ def test_matches_a_search_of_all_strings(spark, monkeypatch, length, room):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain_removal(texts, length)
 
 
+def test_passages_match_a_search_of_all_words(spark):
+    rng = random.Random(8)
+    width = 12
+
+    def words(n):
+        return [rng.choice(["on", "é", "It", "a-b", "stone"]) + str(rng.randrange(50)) for _ in range(n)]
+
+    passage = words(40)
+    texts = [None, " \n", " ".join(passage), " ".join(["same"] * 30)]
+    for _ in range(30):
+        first = rng.randrange(30)
+        texts.append(rng.choice(["", "  "]) + rng.choice([" ", "\n\n"]).join(
+            words(rng.randrange(20)) + passage[first:first + rng.randrange(8, 30)] + words(rng.randrange(3))))
+    split = [(t or "").lower().split() for t in texts]
+    seen = Counter(tuple(s[k:k + width]) for s in split for k in range(len(s) - width + 1))
+    want = [[w for k, w in enumerate(s) if not any(
+        seen[tuple(s[j:j + width])] > 1 for j in range(max(0, k - width + 1), min(k, len(s) - width) + 1))] for s in split]
+    docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)], SCHEMA)
+    got = sorted(repeats.remove_repeats(docs, length=4000, words=width).collect(), key=lambda r: r.doc_id)
+    assert [bytes(r.kept).decode().lower().split() for r in got] == want
+    assert all(r.n_bytes - r.n_removed == len(r.kept) for r in got)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "".join(chr(97 + k * k % 23) for k in range(700)) + "end"
     rows = [(1, text, "x"), (1, text, "x"), (None, text[3:], "x"), (None, None, "x")]
