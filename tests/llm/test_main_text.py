@@ -72,6 +72,20 @@ def test_declared_articles_stay_whole(spark):
         (1, "One One text As we said"), (2, "Two Two text As we said"), (3, "Three")]
 
 
+def test_site_lines_leave_declared_articles(spark, monkeypatch):
+    page = "<article><h1>Title {0}</h1><p>Share this story</p><p>Text {0}</p><p>{1}</p><p>End {0}</p></article>"
+    rows = [(k, f"http://a.example/{k}", page.format(k, "As we said" if k % 5 else "Once")) for k in range(10, 19)]
+    # Versions of one article share most of it.
+    rows += [(k, f"http://b.example/{k}", f"<article><p>One</p><p>Two</p><p>Three</p><p>Version {k}</p></article>") for k in range(20, 30)]
+    for pages in (1000, 1):
+        monkeypatch.setattr(module, "RANGE_PAGES", pages)
+        out = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert out[10] == "Title 10 Text 10 Once End 10"
+        assert out[13] == "Title 13 Text 13 As we said End 13"
+        assert all("Share" not in out[k] for k in range(10, 19))
+        assert all(out[k] == f"One Two Three Version {k}" for k in range(20, 30))
+
+
 def test_malformed_and_very_long_pages_take_linear_time():
     begin = time.process_time()
     for unended in ("<a ", "<a '", '<a "', "<script ", "</", "<!x ", "<!-- ", "<p>x"):
